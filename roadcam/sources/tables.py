@@ -121,6 +121,7 @@ VERSION_LOG_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("note", T.StringType()),
     T.StructField("batches", T.ArrayType(T.LongType())),
+    T.StructField("epoch", T.LongType()),
 ])
 
 
@@ -147,7 +148,9 @@ def latest_version(spark: SparkSession, base: str) -> dict | None:
     return rows[0].asDict() if rows else None
 
 
-def write_version(df: DataFrame, base: str, note: str = "", batches: list[int] | None = None) -> str:
+def write_version(
+    df: DataFrame, base: str, note: str = "", batches: list[int] | None = None, epoch: int | None = None
+) -> str:
     """Write ``df`` as the next version of the table at ``base`` and commit it.
 
     The data goes to a fresh folder first; the version becomes visible only
@@ -159,7 +162,7 @@ def write_version(df: DataFrame, base: str, note: str = "", batches: list[int] |
     version = 0 if last is None else last["version"] + 1
     path = f"{base.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
-    row = [(version, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), note, batches)]
+    row = [(version, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), note, batches, epoch)]
     spark.createDataFrame(row, VERSION_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(base))
     return path
 
@@ -179,7 +182,9 @@ def read_version(spark: SparkSession, base: str, schema: T.StructType, version:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_version_parts(spark: SparkSession, base: str, parts: dict[str, DataFrame], note: str = "") -> str:
+def write_version_parts(
+    spark: SparkSession, base: str, parts: dict[str, DataFrame], note: str = "", epoch: int | None = None
+) -> str:
     """Write several datasets as one version (e.g. a table and the record of
     the input batches it reflects); all become visible together at commit."""
     last = latest_version(spark, base)
@@ -187,10 +192,19 @@ def write_version_parts(spark: SparkSession, base: str, parts: dict[str, DataFra
     path = f"{base.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex[:8]}"
     for name, df in parts.items():
         df.write.mode("errorifexists").parquet(f"{path}/{name}")
-    row = [(version, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), note, None)]
+    row = [(version, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), note, None, epoch)]
     spark.createDataFrame(row, VERSION_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(base))
     return path
 
 
 def read_part(spark: SparkSession, version_path: str, name: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{version_path}/{name}")
+
+
+def committed_epoch(spark: SparkSession, base: str, epoch: int) -> bool:
+    """Whether a streaming micro-batch already committed a version here.
+
+    A micro-batch replayed after a failure finds its own commit and skips,
+    which makes the table update exactly-once.
+    """
+    return version_log(spark, base).where(F.col("epoch") == epoch).limit(1).count() > 0
