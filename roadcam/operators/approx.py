@@ -1,7 +1,10 @@
 """Approximate statistics and learned baselines.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) at 1% relative
-standard error; quantiles use the mergeable quantile sketch behind
+Distinct counts use the DataSketches HLL sketch (``hll_sketch_agg``): a
+group keeps an exact list of 26-bit hash coupons while it is small, so small
+counts come out exact, and switches to 2^14 HLL registers (about 0.8%
+relative standard error) once it grows; sketches of a group built by
+different tasks are merged after the shuffle. Quantiles use the mergeable quantile sketch behind
 ``percentile_approx``; heavy hitters use mergeable Misra-Gries summaries.
 All are partial aggregates, so a hot camera or highway is summarised by
 many tasks before one small merge.
@@ -17,7 +20,7 @@ from roadcam.operators.analytics import consecutive_steps
 from roadcam.schemas import VEHICLE_KEY
 from roadcam.sources.tables import clean_photos
 
-HLL_RSD = 0.01
+HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
@@ -26,12 +29,18 @@ def _vehicle() -> F.Column:
     return F.when(known, F.concat_ws("|", *VEHICLE_KEY))
 
 
+def _distinct_estimate(key: F.Column) -> F.Column:
+    """Estimated distinct non-null values of ``key``; 0 for none."""
+    sketch = F.hll_sketch_agg(key, HLL_LG_K)
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
+
+
 def approx_daily_distinct_vehicles(photos: DataFrame, cameras: DataFrame) -> DataFrame:
     cams = cameras.where(F.col("highway_num").isNotNull()).select("camera_id", "highway_num")
     return (
         clean_photos(photos).join(cams, "camera_id", "inner")
         .groupBy("highway_num", F.to_date("photo_timestamp").alias("day"))
-        .agg(F.approx_count_distinct(_vehicle(), HLL_RSD).cast("double").alias("vehicles_estimate"))
+        .agg(_distinct_estimate(_vehicle()).alias("vehicles_estimate"))
     )
 
 
@@ -39,7 +48,7 @@ def approx_camera_distinct_vehicles(photos: DataFrame) -> DataFrame:
     return (
         clean_photos(photos)
         .groupBy("camera_id", F.date_trunc("hour", "photo_timestamp").cast("timestamp_ntz").alias("hour_start"))
-        .agg(F.approx_count_distinct(_vehicle(), HLL_RSD).cast("double").alias("vehicles_estimate"))
+        .agg(_distinct_estimate(_vehicle()).alias("vehicles_estimate"))
     )
 
 
