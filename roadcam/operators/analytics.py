@@ -19,7 +19,9 @@ from roadcam.functions.fines import tier_fine
 from roadcam.operators import pairs as P
 from roadcam.operators.owners import vehicle_charges
 from roadcam.operators.ranking import global_rank, top_k, top_k_per_group
-from roadcam.operators.sequences import earlier_counts, last_flagged_times, previous_times
+from roadcam.operators.sequences import (
+    SLICE, earlier_counts, last_flagged_times, previous_rows, previous_times, slice_partitioning,
+)
 from roadcam.schemas import OWNER_KEY, VEHICLE_KEY
 from roadcam.sources.tables import clean_owners, clean_vehicles
 
@@ -57,16 +59,13 @@ def _consecutive_speeds(photos: DataFrame, cameras: DataFrame) -> DataFrame:
     the largest speed between a sighting at the earlier and one at the later
     time. The maximum of these is the vehicle's fastest pair there."""
     s = P.pairable_sightings(photos, cameras).where(F.col("mile_marker").isNotNull())
-    per_time = s.groupBy(*VEHICLE_ON_HIGHWAY, "photo_timestamp").agg(
-        F.min("mile_marker").alias("lo"), F.max("mile_marker").alias("hi")
+    per_time = slice_partitioning(s, VEHICLE_ON_HIGHWAY, "photo_timestamp").groupBy(
+        *VEHICLE_ON_HIGHWAY, SLICE, "photo_timestamp"
+    ).agg(F.min("mile_marker").alias("lo"), F.max("mile_marker").alias("hi"))
+    steps = previous_rows(per_time, VEHICLE_ON_HIGHWAY, "photo_timestamp", ["lo", "hi"]).where(
+        F.col("prev_ts").isNotNull()
     )
-    with_prev = previous_times(per_time, VEHICLE_ON_HIGHWAY, "photo_timestamp")
-    prev = per_time.select(
-        *VEHICLE_ON_HIGHWAY,
-        F.col("photo_timestamp").alias("prev_ts"), F.col("lo").alias("plo"), F.col("hi").alias("phi"),
-    )
-    steps = with_prev.where(F.col("prev_ts").isNotNull()).join(prev, [*VEHICLE_ON_HIGHWAY, "prev_ts"], "inner")
-    dist = F.greatest(F.col("hi") - F.col("plo"), F.col("phi") - F.col("lo"))
+    dist = F.greatest(F.col("hi") - F.col("prev_lo"), F.col("prev_hi") - F.col("lo"))
     hrs = speed.hours(speed.elapsed_micros(F.col("prev_ts"), F.col("photo_timestamp")))
     return steps.select(*VEHICLE_ON_HIGHWAY, speed.mph(dist, hrs).alias("mph"))
 

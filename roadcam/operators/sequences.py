@@ -42,6 +42,40 @@ def previous_times(times: DataFrame, key: list[str], ts: str, prev: str = "prev_
     )
 
 
+def previous_rows(rows: DataFrame, key: list[str], ts: str, values: list[str], prefix: str = "prev_") -> DataFrame:
+    """Add ``prev_ts`` and ``prev_<value>``: the row of the greatest earlier
+    ``ts`` of the same key, or nulls.
+
+    ``rows`` must hold distinct (key, ts) rows and should be partitioned by
+    `slice_partitioning` of the same key, so the per-slice window and summary
+    run without another shuffle of the rows; only the per-slice summaries,
+    one row per key and hour, move again.
+    """
+    sliced = rows if SLICE in rows.columns else rows.withColumn(SLICE, _slice(ts))
+    packed = F.struct(F.col(ts).alias("ts"), *[F.col(v).alias(v) for v in values])
+    inside = sliced.withColumn("_in", F.lag(packed).over(Window.partitionBy(*key, SLICE).orderBy(ts)))
+    last = sliced.groupBy(*key, SLICE).agg(F.max_by(packed, F.col(ts)).alias("_last"))
+    carried = last.select(
+        *key, SLICE, F.lag("_last").over(Window.partitionBy(*key).orderBy(SLICE)).alias("_carry"),
+    )
+    prev = F.coalesce(F.col("_in"), F.col("_carry"))
+    return inside.join(carried, [*key, SLICE], "inner").select(
+        *[c for c in rows.columns if c != SLICE],
+        prev["ts"].alias("prev_ts"),
+        *[prev[v].alias(f"{prefix}{v}") for v in values],
+    )
+
+
+def slice_partitioning(rows: DataFrame, key: list[str], ts: str) -> DataFrame:
+    """Add the hour slice of ``ts`` and hash-partition by key and slice.
+
+    Aggregations and windows whose keys include (key, slice) then reuse this
+    partitioning instead of shuffling again; a hot key is spread over its
+    hours.
+    """
+    return rows.withColumn(SLICE, _slice(ts)).repartition(*key, SLICE)
+
+
 def earlier_counts(rows: DataFrame, key: list[str], ts: str, name: str = "earlier") -> DataFrame:
     """Add ``name``: how many rows of the same key have a strictly smaller ``ts``."""
     sliced = rows.withColumn(SLICE, _slice(ts))
