@@ -1,6 +1,6 @@
 """Message lines for camera reports, exit openings and capped totals.
 
-The lines reproduce the original application's console messages, one per
+The lines are the console messages of the command-line report, one per
 request, in request order: the camera ids first, then the highways, then the
 caps. Highways are opened in turn, each on the exits left by the previous
 request, so a highway listed a second time opens nothing more.

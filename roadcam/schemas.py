@@ -100,7 +100,7 @@ PRIMARY_KEYS = {
     "photos": ["camera_id", "photo_timestamp"],
 }
 
-# Fixed-width code columns (CHAR(n) in the original design): trailing blanks
+# Fixed-width code columns (declared CHAR(n)): trailing blanks
 # are not part of the value.
 CODE_COLUMNS = {
     "exits": ["exit_state"],

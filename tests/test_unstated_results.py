@@ -84,7 +84,7 @@ FOREIGN_KEYS = [
      ["vehicle_state", "vehicle_license_plate"]),
 ]
 
-# Column widths of the original schema, in characters.
+# Declared column widths, in characters.
 LENGTH_LIMITS = [
     ("exits", "exit_state", 2), ("owners", "owner_state", 2), ("vehicles", "owner_state", 2),
     ("vehicles", "vehicle_state", 2), ("photos", "vehicle_state", 2),
