@@ -25,8 +25,9 @@ def test_sql_views_and_capped_totals(spark, folder):
     caps = [300, 240, 210, 165, 1, 0, -5]
     want = {r.max_fine_total: r.total_fines for r in enforcement.fine_totals_by_cap(spark, path, caps).collect()}
     for cap in caps:
-        got = spark.sql(f"SELECT * FROM capped_fine_total({cap})").collect()
-        assert got == [Row(max_fine_total=cap, total_fines=want[cap])]
+        for function in ("capped_fine_total", "determine_violations_and_fines"):
+            got = spark.sql(f"SELECT * FROM {function}({cap})").collect()
+            assert got == [Row(max_fine_total=cap, total_fines=want[cap])]
 
 
 def test_sql_fine_rules_on_a_small_histogram(spark):
