@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcam.functions import speed
-from roadcam.sources.tables import clean_photos
+from roadcam.schemas import VEHICLE_KEY
+from roadcam.sources.tables import clean_photos, trim_codes
 
 PAIR_KEY = ["highway_num", "vehicle_state", "vehicle_license_plate"]
 
@@ -139,15 +140,26 @@ def fast_pairs(photos: DataFrame, cameras: DataFrame, limits: DataFrame) -> Data
     next time bucket of width ``window_us``, so a vehicle's sightings weeks
     apart are never paired. The result equals filtering all pairs.
     """
-    s = (
-        pairable_sightings(photos, cameras)
-        .where(F.col("mile_marker").isNotNull())
-        .join(limits, "highway_num", "inner")
+    cams = cameras.where(F.col("highway_num").isNotNull() & F.col("mile_marker").isNotNull()).select(
+        "camera_id", "highway_num", "mile_marker"
+    )
+    raw = trim_codes(photos, VEHICLE_KEY).where(
+        F.col("vehicle_state").isNotNull() & F.col("vehicle_license_plate").isNotNull()
     )
     bucket = F.when(
         F.col("window_us").isNull(), F.lit(0).cast("bigint")
     ).otherwise(F.floor(speed.epoch_micros(F.col("photo_timestamp")) / F.col("window_us")).cast("bigint"))
-    s = s.withColumn("bucket", bucket)
+    # Highway, marker and bucket follow from the camera and the time, so
+    # removing repeated photos on the join's own partitioning gives the
+    # distinct sightings without a separate shuffle.
+    s = (
+        raw.join(cams, "camera_id", "inner")
+        .join(limits, "highway_num", "inner")
+        .withColumn("bucket", bucket)
+        .repartition(*PAIR_KEY, "bucket")
+        .select(*PAIR_KEY, "bucket", "camera_id", "photo_timestamp", "mile_marker", "speed_limit", "window_us")
+        .distinct()
+    )
     earlier = s.select(
         *PAIR_KEY, "speed_limit",
         F.explode(F.when(F.col("window_us").isNull(), F.array(F.col("bucket")))
