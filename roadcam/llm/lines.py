@@ -14,7 +14,7 @@ the earliest line of its keys only, whatever the number of lines there.
 
 Most lines have no such neighbour. One edit leaves the first or the last half
 of the words as they were, so only lines whose half occurs in another line
-emit keys.
+emit keys, and only for places outside that half.
 
 Blank lines always stay. Null texts stay null, documents whose lines have all
 gone stay with an empty text, and repeated documents lose all their lines but
@@ -54,29 +54,35 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def near_repeats(lines: DataFrame) -> DataFrame:
-    """(place) of lines one edit away from an earlier one, among different lines (place, line)."""
+    """(place) of lines one edit away from an earlier one, among different lines (place, line, front, back).
+
+    front and back say whether the line shares its first or its last half with
+    another; one of them is true.
+    """
     line = F.split("line", " ")
     words = (
-        lines.select("place", F.size(line).alias("n"), F.posexplode(line).alias("i", "word"))
-        .withColumns({"front": F.xxhash64("i", "word"), "back": F.xxhash64(F.col("i") - F.col("n"), "word")})
+        lines.select("place", "front", "back", F.size(line).alias("n"), F.posexplode(line).alias("i", "word"))
+        .withColumns({"head": F.xxhash64("i", "word"), "tail": F.xxhash64(F.col("i") - F.col("n"), "word")})
     )
     whole = W.partitionBy("place")
     so_far = whole.orderBy("i").rowsBetween(W.unboundedPreceding, 0)
     sums = words.select(
-        "place", "n", "i", "front", "back",
-        F.bit_xor("front").over(so_far).alias("upto"),
-        F.bit_xor("back").over(whole).bitwiseXOR(F.bit_xor("back").over(so_far)).alias("after"),
+        "place", "front", "back", "n", "i", "head", "tail",
+        F.bit_xor("head").over(so_far).alias("upto"),
+        F.bit_xor("tail").over(whole).bitwiseXOR(F.bit_xor("tail").over(so_far)).alias("after"),
     )
-    before = F.col("upto").bitwiseXOR(F.col("front"))
+    before = F.col("upto").bitwiseXOR(F.col("head"))
     missing = F.struct("i", before.bitwiseXOR(F.col("after")).alias("rest"))
-    gap = F.struct("i", before.bitwiseXOR(F.col("after")).bitwiseXOR(F.col("back")).alias("rest"))
+    gap = F.struct("i", before.bitwiseXOR(F.col("after")).bitwiseXOR(F.col("tail")).alias("rest"))
     end = F.struct((F.col("i") + 1).alias("i"), F.col("upto").alias("rest"))
     keys = F.when(F.col("i") == F.col("n") - 1, F.array(missing, gap, end)).otherwise(F.array(missing, gap))
-    variants = sums.select("place", F.explode(keys).alias("key")).select("place", "key.i", "key.rest")
+    half = F.floor((F.col("n") - 1) / 2)
+    outside = (F.col("back") | (F.col("i") >= half - 1)) & (F.col("front") | (F.col("i") <= F.col("n") - half))
+    variants = sums.where(outside).select("place", F.explode(keys).alias("key")).select("place", "key.i", "key.rest")
     shared = variants.groupBy("i", "rest").agg(F.min("place").alias("first"), F.count("*").alias("lines")).where("lines > 1")
     pairs = variants.join(shared, ["i", "rest"]).where(F.col("place") > F.col("first")).select("place", "first", "i")
     return (
-        pairs.join(lines, "place").join(lines.select(F.col("place").alias("first"), F.col("line").alias("other")), "first")
+        pairs.join(lines.select("place", "line"), "place").join(lines.select(F.col("place").alias("first"), F.col("line").alias("other")), "first")
         .where(_one_edit(line, F.split("other", " "), F.col("i"))).select("place").distinct()
     )
 
@@ -98,14 +104,18 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         hashed.select("place", "id", "size", _halves(F.col("line"), n, min_words).alias("halves"))
         .groupBy("id", "size").agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves"))
     )
-    halves = different.select("first", F.explode("halves").alias("half"))
+    halves = different.select("first", F.posexplode("halves").alias("side", "half"))
     common = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1")
-    wanted = halves.join(common, "half", "left_semi").groupBy("first.doc_id").agg(F.collect_set("first.at").alias("wanted"))
+    wanted = halves.join(common, "half", "left_semi").groupBy("first.doc_id").agg(F.collect_set(F.col("first.at") * 2 + F.col("side") % 2).alias("wanted"))
+
+    def shared(side: int) -> Column:
+        return F.array_contains("wanted", F.col("at") * 2 + side)
+
     close = cut(
         docs.select("doc_id", "text").join(wanted, "doc_id")
         .select("doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .where(F.array_contains("wanted", F.col("at")))
-        .select(F.struct("doc_id", "at").alias("place"), "line")
+        .select(F.struct("doc_id", "at").alias("place"), "line", shared(0).alias("front"), shared(1).alias("back"))
+        .where("front OR back")
     )
     near = near_repeats(close).select(F.col("place").alias("first"), F.lit(True).alias("near"))
     repeated = different.join(near, "first", "left").where("copies > 1 OR near").select("id", "size", F.when(F.col("near").isNull(), F.col("first")).alias("stays"))
