@@ -1,7 +1,7 @@
 """Log-probabilities of texts from a hashed maximum-entropy language model.
 
 The chance of a word is the chance of its class, given the two words before
-it, times the chance of the word within its class. The 64 classes are the end
+it, times the chance of the word within its class. The 32 classes are the end
 of a text, the most frequent words by themselves, and all others by their last
 two bytes. A softmax over the classes adds the weights of three features, each
 hashed to a row of one table: the word before, the word before that (a skip
@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 
 from roadcam.llm.text import LOWER, cut, documents_of, in_sample, mix, prefix_hash, small_batches, span_hash, text_pieces, words
 
-CLASSES = 64
+CLASSES = 32
 #: Classes of one word: class 0 is the end of a text, the next ones the most frequent words.
-SINGLES = 24
+SINGLES = 12
 ROWS = 1 << 14
 #: Words whose counts go to every task.
 FREQUENT = 1 << 17
@@ -102,10 +102,13 @@ def learn(table: np.ndarray, seen: np.ndarray, context: np.ndarray, target: np.n
     error = chances(table, context)
     error[np.arange(len(target)), target] -= 1
     for column in context.T:
-        order = np.argsort(column, kind="stable")
-        rows, first = np.unique(column[order], return_index=True)
-        seen[rows] += np.diff(np.append(first, len(order)))
-        table[rows] -= RATE * np.add.reduceat(error[order], first) / np.sqrt(seen[rows])[:, None]
+        order = np.argsort(column)
+        ends = np.flatnonzero(np.diff(column[order], append=-1))
+        rows = column[order[ends]]
+        seen[rows] += np.diff(ends, prepend=-1)
+        sums = np.cumsum(error[order], axis=0)[ends]
+        sums[1:] -= sums[:-1].copy()
+        table[rows] -= RATE * sums / np.sqrt(seen[rows])[:, None]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
