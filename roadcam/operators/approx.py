@@ -13,6 +13,7 @@ many tasks before one small merge.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from roadcam.functions import speed
@@ -96,40 +97,58 @@ def approx_top_vehicles(photos: DataFrame, k: int = 50, counters: int = 4000) ->
     )
 
 
-def camera_volume_anomalies(photos: DataFrame, cameras: DataFrame, threshold: float = 4.0) -> DataFrame:
+def camera_volume_anomalies(photos: DataFrame, cameras: DataFrame, threshold: float = 4.0, missed: float = 12.0) -> DataFrame:
     """Hours whose photo count lies far outside the camera's normal volume.
 
-    The model per camera and hour of day is the mean and standard deviation
-    of its hourly counts over all days between its first and last photo,
-    silent hours included (they are filled in from the camera's hour range,
-    which grows with time, not with photo volume). An hour is flagged when
-    its count is more than ``threshold`` deviations from the mean, or when a
-    normally busy hour has no photo at all ('outage').
+    The period runs from the first to the last day on which all cameras
+    together took at least a twentieth of the photos of a median day. Photos
+    dated outside it are reported as kind 'clock' and teach the model nothing.
+    Inside it every hour counts for every camera, silent ones included, so a
+    camera that dies is silent to the end of the period.
+
+    ``expected`` is the median count of the camera at that hour of day, and
+    ``spread`` the scaled median distance from it, at least the square root of
+    the expected count. Hours more than ``threshold`` spreads away are a
+    'spike' or a 'drop'. A silence in which the camera would have taken at
+    least ``missed`` photos at its mean rate is an 'outage' in all its hours,
+    so quiet cameras need a longer silence than busy ones.
     """
-    hourly = clean_photos(photos).join(cameras.select("camera_id"), "camera_id", "left_semi").groupBy(
+    hourly = clean_photos(photos).where("photo_timestamp IS NOT NULL").join(cameras.select("camera_id"), "camera_id", "left_semi").groupBy(
         "camera_id", F.date_trunc("hour", "photo_timestamp").cast("timestamp_ntz").alias("hour_start")
     ).agg(F.count(F.lit(1)).alias("photos"))
-    span = hourly.groupBy("camera_id").agg(F.min("hour_start").alias("a"), F.max("hour_start").alias("b"))
-    grid = span.select(
-        "camera_id", F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
+    days = hourly.groupBy(F.to_date("hour_start").alias("day")).agg(F.sum("photos").alias("n"))
+    usual = days.withColumn("usual", F.median("n").over(W.partitionBy()))
+    first, last = usual.where(F.col("n") * 20 >= F.col("usual")).agg(F.min("day"), F.max("day")).first()
+    begin = F.lit(first).cast("date").cast("timestamp_ntz")
+    end = F.lit(last).cast("date").cast("timestamp_ntz") + F.expr("INTERVAL 23 HOURS")
+    inside = F.col("hour_start").between(begin, end)
+    hour_of_day = ["camera_id", F.hour("hour_start").alias("hour")]
+    filled = (
+        hourly.where(inside).select("camera_id").distinct()
+        .select("camera_id", F.explode(F.sequence(begin, end, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
+        .join(hourly, ["camera_id", "hour_start"], "left").select(*hour_of_day, "hour_start", F.coalesce("photos", F.lit(0)).alias("photos"))
     )
-    filled = grid.join(hourly, ["camera_id", "hour_start"], "left").withColumn(
-        "photos", F.coalesce(F.col("photos"), F.lit(0))
-    ).withColumn("hour_of_day", F.hour("hour_start"))
-    model = filled.groupBy("camera_id", "hour_of_day").agg(
-        F.avg("photos").alias("expected"), F.stddev_samp("photos").alias("spread"), F.count(F.lit(1)).alias("days")
-    )
-    scored = filled.join(model, ["camera_id", "hour_of_day"], "inner").withColumn(
-        "z", (F.col("photos") - F.col("expected")) / F.greatest(F.col("spread"), F.lit(1.0))
+    model = filled.groupBy("camera_id", "hour").agg(F.median("photos").alias("expected"), F.avg("photos").alias("rate"))
+    known = filled.join(model, ["camera_id", "hour"])
+    spread = known.groupBy("camera_id", "hour").agg(F.median(F.abs(F.col("photos") - F.col("expected"))).alias("away"))
+    so_far = W.partitionBy("camera_id").orderBy("hour_start").rowsBetween(W.unboundedPreceding, 0)
+    silence = F.sum(F.when(F.col("photos") == 0, F.col("rate"))).over(W.partitionBy("camera_id", "seen"))
+    scored = (
+        known.join(spread, ["camera_id", "hour"])
+        .withColumn("spread", F.greatest(1.4826 * F.col("away"), F.sqrt("expected"), F.lit(1.0)))
+        .withColumn("z", (F.col("photos") - F.col("expected")) / F.col("spread"))
+        .withColumn("seen", F.sum(F.when(F.col("photos") > 0, 1).otherwise(0)).over(so_far))
+        .withColumn("silence", silence)
     )
     kind = (
-        F.when((F.col("photos") == 0) & (F.col("expected") >= threshold), F.lit("outage"))
+        F.when((F.col("photos") == 0) & (F.col("silence") >= missed), F.lit("outage"))
         .when(F.col("z") > threshold, F.lit("spike"))
         .when(F.col("z") < -threshold, F.lit("drop"))
     )
-    return scored.withColumn("kind", kind).where(F.col("kind").isNotNull() & (F.col("days") >= 7)).select(
-        "camera_id", "hour_start", F.col("photos").cast("bigint"), "expected", "spread", "z", "kind"
-    )
+    columns = ["camera_id", "hour_start", F.col("photos").cast("bigint").alias("photos")]
+    none = F.lit(None).cast("double")
+    wrong = hourly.where(~inside).select(*columns, none.alias("expected"), none.alias("spread"), none.alias("z"), F.lit("clock").alias("kind"))
+    return scored.withColumn("kind", kind).where("kind IS NOT NULL").select(*columns, "expected", "spread", "z", "kind").unionByName(wrong)
 
 
 def segment_speed_model(photos: DataFrame, cameras: DataFrame, highways: DataFrame, max_hours: float = 2) -> DataFrame:

@@ -118,7 +118,7 @@ def determine_violations_and_fines(
 def fine_totals_by_cap(spark: SparkSession, data_dir: str, caps: list[int | None] | None = None) -> DataFrame:
     """Greedy totals for several caps from one assessment."""
     t = _tables(spark, data_dir)
-    return FI.capped_totals(owners_after_of(t), list(caps or DEMO_CAPS))
+    return FI.capped_totals(owners_after_of(t), list(DEMO_CAPS if caps is None else caps))
 
 
 def stale_fines(spark: SparkSession, data_dir: str) -> DataFrame:
