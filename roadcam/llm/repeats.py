@@ -78,6 +78,7 @@ def repeated_starts(texts: list[bytes], length: int = LENGTH) -> list[np.ndarray
     ranks, spans = [], []
     span = PACKED
     while True:
+        # Stable, so that equal strings stand in the order of their text, as the transform requires.
         order = np.argsort(key, kind="stable")
         rank = np.empty(n + 1, np.int64)
         rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[0]]) != 0) + 1
