@@ -106,16 +106,15 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
     halves = different.select("first", F.posexplode("halves").alias("side", "half"))
     common = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1")
-    wanted = halves.join(common, "half", "left_semi").groupBy("first.doc_id").agg(F.collect_set(F.col("first.at") * 2 + F.col("side") % 2).alias("wanted"))
-
-    def shared(side: int) -> Column:
-        return F.array_contains("wanted", F.col("at") * 2 + side)
-
+    sides = (
+        halves.join(common, "half", "left_semi").groupBy("first")
+        .agg(F.max(F.col("side") % 2 == 0).alias("front"), F.max(F.col("side") % 2 == 1).alias("back"))
+    )
+    wanted = sides.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.at", "front", "back")).alias("wanted"))
+    read = F.transform("wanted", lambda w: F.struct(w["at"].alias("at"), F.get("lines", w["at"]).alias("line"), w["front"].alias("front"), w["back"].alias("back")))
     close = cut(
-        docs.select("doc_id", "text").join(wanted, "doc_id")
-        .select("doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .select(F.struct("doc_id", "at").alias("place"), "line", shared(0).alias("front"), shared(1).alias("back"))
-        .where("front OR back")
+        docs.select("doc_id", F.split("text", "\n").alias("lines")).join(wanted, "doc_id")
+        .select("doc_id", F.explode(read).alias("l")).select(F.struct("doc_id", "l.at").alias("place"), "l.line", "l.front", "l.back")
     )
     near = near_repeats(close).select(F.col("place").alias("first"), F.lit(True).alias("near"))
     repeated = different.join(near, "first", "left").where("copies > 1 OR near").select("id", "size", F.when(F.col("near").isNull(), F.col("first")).alias("stays"))
@@ -128,13 +127,14 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc`` (all columns the documents came with), their text without repeated lines, and the lines before and after."""
     gone = repeated_lines(docs, min_words).select(F.col("doc_id").alias("key"), "gone")
-    lines = F.split("doc.text", "\n")
-    stay = F.filter(lines, lambda _, i: ~F.array_contains("gone", i))
+    numbers = F.sequence(F.lit(0), F.size("lines") - 1)
+    stay = F.transform(F.array_except(numbers, "gone"), lambda i: F.get("lines", i))
     return (
-        docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id")).join(gone, F.col("id").eqNullSafe(F.col("key")), "left")
+        docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.split("text", "\n").alias("lines"))
+        .join(gone, F.col("id").eqNullSafe(F.col("key")), "left")
         .select(
             "doc", F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(stay, "\n")).alias("text"),
-            F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
+            F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
         )
     )
 
