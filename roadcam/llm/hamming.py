@@ -20,10 +20,11 @@ as a query finds nothing. If there are fewer than k other rows, all are found.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -60,11 +61,8 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, segments:
     """
     width = 64 // segments
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            code = np.asarray(b["code"])
-            for s, value in enumerate(_segments(code, segments)):
-                yield pa.record_batch({"segment": pa.array(np.full(len(code), s, np.int32)), "value": pa.array(value), "code": pa.array(code)})
+    def parts(code: Column) -> list[Column]:
+        return [F.shiftrightunsigned(code, width * s).bitwiseAND(F.lit((1 << width) - 1)) for s in range(segments)]
 
     def probes(radius: int):
         flips = np.array([f for f in range(1 << width) if f.bit_count() == radius], np.int64)
@@ -87,27 +85,35 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, segments:
         parted.withColumn("place", F.row_number().over(W.partitionBy("code").orderBy("id"))).where(F.col("place") <= k + 1)
         .groupBy("code").agg(F.array_sort(F.collect_list("id")).alias("ids"))
     )
-    index = cut(copies.select("code").mapInArrow(entries, "segment int, value long, code long"))
+    index = cut(copies.select(
+        "code", F.element_at("ids", 1).alias("first"), F.size("ids").alias("rows"), F.posexplode(F.array(*parts(F.col("code")))).alias("segment", "value"),
+    ))
     asked = cut(queries.where("code IS NOT NULL").select(F.col("id").alias("query_id"), F.col("code").alias("query")).distinct())
-    still, best, done = asked.select("query").distinct(), None, []
-    closest = W.partitionBy("query").orderBy("distance", "first", "code")
+    # A row without a code, further away than any other, keeps queries that have found nothing yet.
+    nothing = [F.lit(None).cast("long").alias("code"), F.lit(None).cast(codes.schema["id"].dataType).alias("first"), F.lit(0).alias("rows"), F.lit(65).alias("distance")]
+    best, found = asked.select("query").distinct().select("query", *nothing), []
+    still = best
+    closest, whole = W.partitionBy("query").orderBy("distance", "first", "code"), W.partitionBy("query")
+    apart = F.col("query").bitwiseXOR(F.col("code"))
     for radius in range(width + 1):
-        hits = still.mapInArrow(probes(radius), "segment int, value long, query long").join(index, ["segment", "value"]).select("query", "code").distinct()
-        seen = hits.join(copies.select("code", F.element_at("ids", 1).alias("first"), F.size("ids").alias("rows")), "code").select(
-            "query", "code", "first", "rows", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance")
+        differ = F.array(*[F.bit_count(part) for part in parts(apart)])
+        # Of the segments that lead to a code, only the first of the closest ones reports it, so none is seen twice.
+        seen = (
+            still.select("query").mapInArrow(probes(radius), "segment int, value long, query long").join(index, ["segment", "value"])
+            .where((F.array_min(differ) == radius) & (F.array_position(differ, radius) == F.col("segment") + 1))
+            .select("query", "code", "first", "rows", F.bit_count(apart).alias("distance"))
         )
-        ranked = (seen if best is None else best.union(seen).distinct()).withColumn("place", F.row_number().over(closest)).where(F.col("place") <= k + 1)
-        best = cut(ranked.drop("place"))
-        covered = segments * (radius + 1) - 1
-        enough = best.where(F.col("distance") <= covered).groupBy("query").agg(F.sum("rows").alias("rows")).where(F.col("rows") > k).select("query")
-        done.append(best.join(enough, "query", "left_semi") if radius < width else best)
-        still = cut(still.join(enough, "query", "left_anti"))
+        covered = F.when(F.col("distance") < segments * (radius + 1), F.col("rows")).otherwise(0)
+        best = cut(
+            best.union(seen).withColumn("place", F.row_number().over(closest)).where(F.col("place") <= k + 1)
+            .withColumn("done", F.sum(covered).over(whole) > k)
+        )
+        found.append(best.where("done") if radius < width else best)
+        still = best.where("place = 1 AND NOT done")
         if still.isEmpty():
             break
-        best = best.join(enough, "query", "left_anti")
-    found = done[0]
-    for more in done[1:]:
-        found = found.union(more)
+        best = best.where("NOT done").drop("place", "done")
+    found = reduce(DataFrame.union, found)
     rank = F.row_number().over(W.partitionBy("query_id").orderBy("distance", "id"))
     return (
         asked.join(found.select("query", "code", "distance"), "query").join(copies, "code")
