@@ -25,9 +25,18 @@ def test_sql_views_and_capped_totals(spark, folder):
     caps = [300, 240, 210, 165, 1, 0, -5]
     want = {r.max_fine_total: r.total_fines for r in enforcement.fine_totals_by_cap(spark, path, caps).collect()}
     for cap in caps:
-        for function in ("capped_fine_total", "determine_violations_and_fines"):
-            got = spark.sql(f"SELECT * FROM {function}({cap})").collect()
-            assert got == [Row(max_fine_total=cap, total_fines=want[cap])]
+        got = spark.sql(f"SELECT * FROM determine_violations_and_fines({cap})").collect()
+        assert got == [Row(max_fine_total=cap, total_fines=want[cap])]
+        assert spark.sql(f"SELECT * FROM capped_fine_total({cap})").collect() == enforcement.capped_fine_total(spark, path, cap).collect()
+
+
+def test_sql_totals_of_several_caps(spark):
+    path = data_dir("sf0.001")
+    caps = [100000, 165, 0, None, 165]
+    assessed = {r.max_fine_total: r.total_fines for r in enforcement.fine_totals_by_cap(spark, path, caps).collect()}
+    stored = {c: enforcement.capped_fine_total(spark, path, c).first().total_fines for c in caps}
+    got = [tuple(r) for r in sql_api.fine_totals_in_sql(spark, path, caps).collect()]
+    assert len(got) == 4 and set(got) == {(c, assessed[c], stored[c]) for c in caps}
 
 
 def test_sql_fine_rules_on_a_small_histogram(spark):
@@ -39,9 +48,9 @@ def test_sql_fine_rules_on_a_small_histogram(spark):
     # stops at 150 + 40; under 5 nothing fits and only the credit counts.
     hist = [(150, 1), (40, 2), (10, 1), (-5, 1), (0, 3)]
     spark.createDataFrame(hist, "fine int, owners bigint").createOrReplaceTempView("fine_histogram")
-    spark.sql(sql_api.FINE_WALK_INPUT_VIEW)
+    spark.sql(sql_api.FINE_WALK_INPUT_VIEW.format(walk="fine_walk_input", histogram="fine_histogram"))
     caps = [210, 200, 190, 5]
-    totals = {c: spark.sql(f"SELECT * FROM capped_fine_total({c})").first().total_fines for c in caps}
+    totals = {c: spark.sql(f"SELECT * FROM determine_violations_and_fines({c})").first().total_fines for c in caps}
     assert totals == {210: 195, 200: 200, 190: 190, 5: -5}
     owners = spark.createDataFrame([(f,) for f, n in hist for _ in range(n)], "fine int")
     assert totals == {r.max_fine_total: r.total_fines for r in FI.capped_totals(owners, caps).collect()}
