@@ -5,8 +5,8 @@ allows it: pair counts follow from sighting counts, running counts from the
 sliced sequences of `roadcam.operators.sequences`, and the fastest pair of a
 vehicle is always between consecutive sighting times (the speed between any
 two sightings is a time-weighted average of the consecutive speeds in
-between). Statistics that need every pair (speed bands, quantiles) join and
-aggregate in one stage, so the pairs are never stored or shuffled.
+between). Speed bands list only the pairs above the lowest band. Quantiles need
+every pair; they join and aggregate in one stage, so the pairs are never stored.
 """
 
 from __future__ import annotations
@@ -115,18 +115,43 @@ def violations_by_hour(photos: DataFrame, cameras: DataFrame, violations: DataFr
 
 
 def speed_band_distribution(photos: DataFrame, cameras: DataFrame, highways: DataFrame) -> DataFrame:
-    """Pairs and violations per highway and 10 mph band of exact speed."""
-    pairs = P.pairs_with_markers(photos, cameras).where(F.col("distance").isNotNull())
-    limits = highways.where(F.col("speed_limit").isNotNull()).select("highway_num", "speed_limit")
+    """Pairs and violations per highway and 10 mph band of exact speed.
+
+    Nearly all pairs lie days apart and fall into the lowest band. Only pairs
+    of at least 10 mph, and violations where the limit is lower than that, are
+    listed; the lowest band holds the remaining pairs, counted from sightings.
+    """
+    marked = cameras.where(F.col("highway_num").isNotNull() & F.col("mile_marker").isNotNull())
+    totals = pair_counts_per_vehicle(photos, marked).groupBy("highway_num").agg(F.sum("pairs").alias("_all"))
+    posted = highways.where(F.col("speed_limit").isNotNull()).select("highway_num", "speed_limit")
+    slowest = F.least(F.lit(10), F.col("speed_limit"))
+    span_us = (F.col("span") * 10).cast("bigint") * (speed.MICROS_PER_HOUR // 10)
+    windows = P.camera_spans(marked).join(posted, "highway_num", "left").select(
+        "highway_num", "speed_limit",
+        F.when(slowest > 0, F.floor(span_us / slowest).cast("bigint") + 2).alias("window_us"),
+    )
     tenths = (F.col("distance") * 10).cast("bigint")
     # band = floor(distance * 3.6e9 / (10 * us)) * 10, in exact integers
     band = _int_div(tenths * F.lit(speed.MICROS_PER_HOUR // 100), F.col("elapsed_us")) * 10
     fast = F.col("speed_limit").isNotNull() & speed.faster_than(F.col("distance"), F.col("elapsed_us"), F.col("speed_limit"))
-    return (
-        pairs.join(limits, "highway_num", "left")
+    listed = (
+        P.pairs_within(photos, P.camera_positions(marked), windows)
         .groupBy("highway_num", band.cast("int").alias("band_low"))
         .agg(F.count(F.lit(1)).alias("pairs"), F.count(F.when(fast, 1)).alias("violations"))
-        .select("highway_num", "band_low", F.col("pairs").cast("bigint"), F.col("violations").cast("bigint"))
+    )
+    # Each listed pair leaves the lowest band for its own.
+    moves = listed.select("highway_num", F.explode(F.array(
+        F.struct("band_low", "pairs", "violations"),
+        F.struct(F.lit(0).alias("band_low"), (-F.col("pairs")).alias("pairs"), F.lit(0).cast("bigint").alias("violations")),
+    )).alias("m")).select("highway_num", "m.*")
+    unlisted = totals.select(
+        "highway_num", F.lit(0).alias("band_low"), F.col("_all").alias("pairs"), F.lit(0).cast("bigint").alias("violations")
+    )
+    return (
+        moves.unionByName(unlisted)
+        .groupBy("highway_num", "band_low")
+        .agg(F.sum("pairs").alias("pairs"), F.sum("violations").alias("violations"))
+        .where(F.col("pairs") > 0)
     )
 
 
@@ -209,7 +234,25 @@ def _speed_order_key(distance: F.Column, micros: F.Column) -> F.Column:
 
 
 def fastest_pairs_per_highway(photos: DataFrame, cameras: DataFrame, k: int = 10) -> DataFrame:
-    pairs = P.pairs_with_markers(photos, cameras).where(F.col("distance").isNotNull())
+    """The ``k`` fastest pairs of each highway, ties broken by the pair's own columns.
+
+    The k-th fastest step between consecutive sighting times is at most as
+    fast as the k-th fastest pair, so only pairs at least that fast, which are
+    close in time, are listed and ranked. A highway with fewer than ``k``
+    steps has few pairs, and all of them are.
+    """
+    steps = _consecutive_speeds(photos, cameras).where(F.col("mph") > 0)
+    kth = top_k_per_group(
+        steps, ["highway_num"], [F.col("mph").desc()], k, salt_of=[F.col("vehicle_state"), F.col("vehicle_license_plate")]
+    ).where(F.col("rank") == k).select("highway_num", "mph")
+    slack = 1 - 1e-9  # far above the rounding of a double, so no pair at the bound is lost
+    window = F.col("span").cast("double") * speed.MICROS_PER_HOUR / (F.col("mph") * slack)
+    windows = P.camera_spans(cameras).join(kth, "highway_num", "left").select(
+        "highway_num", (F.col("mph") * slack).alias("least_mph"), F.ceil(window).cast("bigint").alias("window_us")
+    )
+    pairs = P.pairs_within(photos, P.camera_positions(cameras), windows).where(
+        F.col("least_mph").isNull() | (F.col("mph") >= F.col("least_mph"))
+    )
     keyed = pairs.withColumn("_speed", _speed_order_key(F.col("distance"), F.col("elapsed_us")))
     order = [
         F.col("_speed").desc(), F.col("vehicle_state").asc(), F.col("vehicle_license_plate").asc(),

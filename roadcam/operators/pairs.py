@@ -12,7 +12,8 @@ bucket join instead. A pair can only be too fast when it is less than
 outermost cameras of the highway, so sightings are bucketed by that width and
 joined with their own and the next bucket only. That loses no violation and
 keeps the work linear in the number of sightings for long-lived fleet
-vehicles. Hot vehicles are further split by adaptive skew-join handling.
+vehicles. Partitions of hot vehicles are further split by adaptive skew-join
+handling.
 """
 
 from __future__ import annotations
@@ -21,8 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcam.functions import speed
-from roadcam.schemas import VEHICLE_KEY
-from roadcam.sources.tables import clean_photos, trim_codes
+from roadcam.sources.tables import clean_photos
 
 PAIR_KEY = ["highway_num", "vehicle_state", "vehicle_license_plate"]
 
@@ -66,7 +66,10 @@ def _pair_side(sightings: DataFrame, n: int) -> DataFrame:
 
 
 def _with_measures(pairs: DataFrame) -> DataFrame:
-    micros = speed.elapsed_micros(F.col("photo_timestamp1"), F.col("photo_timestamp2"))
+    # Null for equal times: Spark may evaluate a filter on speeds before the
+    # one that removes them, and would then divide by zero.
+    later = F.col("photo_timestamp2") > F.col("photo_timestamp1")
+    micros = F.when(later, speed.elapsed_micros(F.col("photo_timestamp1"), F.col("photo_timestamp2")))
     dist = speed.distance(F.col("mile_marker1"), F.col("mile_marker2"))
     hrs = speed.hours(F.col("elapsed_us"))
     return (
@@ -93,6 +96,15 @@ def photo_pairs(photos: DataFrame, cameras: DataFrame) -> DataFrame:
     )
 
 
+def camera_spans(cameras: DataFrame) -> DataFrame:
+    """Miles between the two outermost cameras of each highway."""
+    return (
+        cameras.where(F.col("highway_num").isNotNull() & F.col("mile_marker").isNotNull())
+        .groupBy("highway_num")
+        .agg((F.max("mile_marker") - F.min("mile_marker")).alias("span"))
+    )
+
+
 def speed_limits(highways: DataFrame, cameras: DataFrame) -> DataFrame:
     """Per highway with a known limit: the limit and the violation window.
 
@@ -102,23 +114,13 @@ def speed_limits(highways: DataFrame, cameras: DataFrame) -> DataFrame:
     no bound (``window_us`` null); a highway whose cameras all share one
     marker can have no violation and is left out.
     """
-    spans = (
-        cameras.where(F.col("highway_num").isNotNull() & F.col("mile_marker").isNotNull())
-        .groupBy("highway_num")
-        .agg((F.max("mile_marker") - F.min("mile_marker")).alias("span"))
-    )
     posted = highways.where(F.col("speed_limit").isNotNull()).select("highway_num", "speed_limit")
-    return _with_window(posted.join(spans, "highway_num", "inner"))
+    return _with_window(posted.join(camera_spans(cameras), "highway_num", "inner"))
 
 
 def uniform_limits(cameras: DataFrame, limit: int) -> DataFrame:
     """The same speed limit on every highway that has cameras."""
-    spans = (
-        cameras.where(F.col("highway_num").isNotNull() & F.col("mile_marker").isNotNull())
-        .groupBy("highway_num")
-        .agg((F.max("mile_marker") - F.min("mile_marker")).alias("span"))
-    )
-    return _with_window(spans.withColumn("speed_limit", F.lit(limit).cast("int")))
+    return _with_window(camera_spans(cameras).withColumn("speed_limit", F.lit(limit).cast("int")))
 
 
 def _with_window(spans: DataFrame) -> DataFrame:
@@ -132,54 +134,58 @@ def _with_window(spans: DataFrame) -> DataFrame:
     )
 
 
-def fast_pairs(photos: DataFrame, cameras: DataFrame, limits: DataFrame) -> DataFrame:
-    """Pairs strictly faster than a per-highway limit, compared exactly.
+def pairs_within(photos: DataFrame, positions: DataFrame, windows: DataFrame) -> DataFrame:
+    """Pairs that lasted at most their highway's ``window_us`` microseconds.
 
-    ``limits`` holds ``highway_num, speed_limit, window_us`` (see
-    `speed_limits`). Sightings are joined only with those of the same and the
-    next time bucket of width ``window_us``, so a vehicle's sightings weeks
-    apart are never paired. The result equals filtering all pairs.
+    ``positions`` gives each camera's ``camera_id, highway_num, mile_marker``
+    and any further columns, which come back numbered 1 and 2 like the
+    markers. ``windows`` has one row per highway to look at: ``highway_num``,
+    ``window_us`` (null for no bound) and any further columns.
+
+    Sightings are joined only with those of the same and the next time bucket
+    of width ``window_us``, so a vehicle's sightings weeks apart are never
+    paired. Both sides of the join have their own shuffle, which lets Spark
+    split the partitions of a vehicle that is seen far more than others.
     """
-    cams = cameras.where(F.col("highway_num").isNotNull() & F.col("mile_marker").isNotNull()).select(
-        "camera_id", "highway_num", "mile_marker"
-    )
-    raw = trim_codes(photos, VEHICLE_KEY).where(
+    cams = positions.where(F.col("highway_num").isNotNull() & F.col("mile_marker").isNotNull())
+    places = [c for c in cams.columns if c not in ("camera_id", "highway_num")]
+    known = clean_photos(photos).where(
         F.col("vehicle_state").isNotNull() & F.col("vehicle_license_plate").isNotNull()
     )
-    bucket = F.when(
-        F.col("window_us").isNull(), F.lit(0).cast("bigint")
-    ).otherwise(F.floor(speed.epoch_micros(F.col("photo_timestamp")) / F.col("window_us")).cast("bigint"))
-    # Highway, marker and bucket follow from the camera and the time, so
-    # removing repeated photos on the join's own partitioning gives the
-    # distinct sightings without a separate shuffle.
-    s = (
-        raw.join(cams, "camera_id", "inner")
-        .join(limits, "highway_num", "inner")
-        .withColumn("bucket", bucket)
-        .repartition(*PAIR_KEY, "bucket")
-        .select(*PAIR_KEY, "bucket", "camera_id", "photo_timestamp", "mile_marker", "speed_limit", "window_us")
-        .distinct()
-    )
-    earlier = s.select(
-        *PAIR_KEY, "speed_limit",
-        F.explode(F.when(F.col("window_us").isNull(), F.array(F.col("bucket")))
-                  .otherwise(F.array(F.col("bucket"), F.col("bucket") + 1))).alias("bucket"),
-        F.col("camera_id").alias("camera_id1"),
-        F.col("photo_timestamp").alias("photo_timestamp1"),
-        F.col("mile_marker").alias("mile_marker1"),
+    bucket = F.when(F.col("window_us").isNull(), F.lit(0).cast("bigint")).otherwise(
+        F.floor(speed.epoch_micros(F.col("photo_timestamp")) / F.col("window_us")).cast("bigint")
     )
-    later = s.select(
-        *PAIR_KEY, "bucket",
-        F.col("camera_id").alias("camera_id2"),
-        F.col("photo_timestamp").alias("photo_timestamp2"),
-        F.col("mile_marker").alias("mile_marker2"),
+    s = known.join(cams, "camera_id", "inner").join(windows, "highway_num", "inner").withColumn("bucket", bucket)
+
+    def numbered(n: int) -> list[F.Column]:
+        return [F.col(c).alias(f"{c}{n}") for c in ["camera_id", "photo_timestamp", *places]]
+
+    own_and_next = F.when(F.col("window_us").isNull(), F.array("bucket")).otherwise(
+        F.array(F.col("bucket"), F.col("bucket") + 1)
     )
+    per_highway = [c for c in windows.columns if c != "highway_num"]
+    earlier = s.select(*PAIR_KEY, *per_highway, F.explode(own_and_next).alias("bucket"), *numbered(1))
+    later = s.select(*PAIR_KEY, "bucket", *numbered(2))
     joined = earlier.join(later, [*PAIR_KEY, "bucket"], "inner").where(
         F.col("photo_timestamp2") > F.col("photo_timestamp1")
     )
-    measured = _with_measures(joined)
+    return _with_measures(joined).where(F.col("window_us").isNull() | (F.col("elapsed_us") <= F.col("window_us")))
+
+
+def camera_positions(cameras: DataFrame) -> DataFrame:
+    return cameras.select("camera_id", "highway_num", "mile_marker")
+
+
+def fast_pairs(photos: DataFrame, cameras: DataFrame, limits: DataFrame) -> DataFrame:
+    """Pairs strictly faster than a per-highway limit, compared exactly.
+
+    ``limits`` holds ``highway_num, speed_limit, window_us`` (see
+    `speed_limits`). The result equals filtering all pairs.
+    """
     fast = speed.faster_than(F.col("distance"), F.col("elapsed_us"), F.col("speed_limit"))
-    return measured.where(fast).select(*PAIR_COLUMNS, "speed_limit", "mph")
+    return pairs_within(photos, camera_positions(cameras), limits).where(fast).select(
+        *PAIR_COLUMNS, "speed_limit", "mph"
+    )
 
 
 def speeding_pairs(photos: DataFrame, cameras: DataFrame, highways: DataFrame) -> DataFrame:
