@@ -47,3 +47,27 @@ def capped_walk(cap: Column, positives: Column, negative_sum: Column) -> Column:
     walked = F.aggregate(positives, start, step)
     finished = F.when(walked == cap, walked).otherwise(walked + negative_sum)
     return F.when(cap.isNull(), F.lit(0).cast("bigint")).when(cap <= 0, F.lit(-1).cast("bigint")).otherwise(finished)
+
+
+def walk_steps(cap: int, positives: Column) -> Column:
+    """What the walk takes: ``struct(total, steps)``, with a ``struct(fine,
+    taken)`` in ``steps`` for every amount of which owners are taken.
+
+    ``positives`` is as in `capped_walk`.
+    """
+    limit = F.lit(cap).cast("bigint")
+    start = F.struct(
+        F.lit(0).cast("bigint").alias("total"), F.array().cast("array<struct<fine:bigint,taken:bigint>>").alias("steps")
+    )
+
+    def visit(state: Column, item: Column) -> Column:
+        fine = item["fine"].cast("bigint")
+        left = limit - state["total"]
+        taken = F.least(item["n"], ((left - left % fine) / fine).cast("bigint"))
+        this = F.struct(fine.alias("fine"), taken.alias("taken"))
+        return F.struct(
+            (state["total"] + fine * taken).alias("total"),
+            F.when(taken > 0, F.concat(state["steps"], F.array(this))).otherwise(state["steps"]).alias("steps"),
+        )
+
+    return F.aggregate(positives, start, visit)

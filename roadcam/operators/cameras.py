@@ -8,9 +8,11 @@ the camera that takes a tenth of all photos costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadcam.functions import speed
+from roadcam.operators.sequences import previous_times
 from roadcam.schemas import VEHICLE_KEY
 from roadcam.sources.tables import clean_photos, trim_codes
 
@@ -111,3 +113,43 @@ def daily_highway_volume(photos: DataFrame, cameras: DataFrame) -> DataFrame:
         .groupBy("highway_num", F.to_date("photo_timestamp").alias("day"))
         .agg(F.count(F.lit(1)).alias("photos"), F.count_distinct(vehicle).alias("vehicles"))
     )
+
+
+def unplanned_outages(photos: DataFrame, cameras: DataFrame, downtime: DataFrame, min_hours: float = 12) -> DataFrame:
+    """Silences of at least ``min_hours`` that planned downtime does not explain.
+
+    A camera is silent between two photos, before its first and after its last
+    one; the period is that of all photos. Planned downtime is cut out, and
+    what remains in one piece counts if it is long enough. Only silences that
+    are long enough themselves meet the downtime table.
+    """
+    least_us = int(round(min_hours * speed.MICROS_PER_HOUR))
+    shots = photos.select("camera_id", "photo_timestamp").where(F.col("photo_timestamp").isNotNull())
+    known = cameras.select("camera_id").distinct()
+    taken = speed.epoch_micros(F.col("photo_timestamp"))
+    period = [F.lit(us).cast("bigint") for us in shots.agg(F.min(taken), F.max(taken)).first()]
+    ends = known.select("camera_id", F.explode(F.array(*period)).alias("_us")).where(F.col("_us").isNotNull()).select(
+        "camera_id", F.timestamp_micros("_us").cast("timestamp_ntz").alias("photo_timestamp")
+    )
+    times = shots.join(known, "camera_id", "left_semi").unionByName(ends).distinct()
+    silent = previous_times(times, ["camera_id"], "photo_timestamp", "silent_from").where(
+        speed.elapsed_micros(F.col("silent_from"), F.col("photo_timestamp")) >= least_us
+    ).select("camera_id", "silent_from", F.col("photo_timestamp").alias("silent_to"))
+
+    planned = downtime.where(
+        F.col("starts_at").isNull() | F.col("ends_at").isNull() | (F.col("ends_at") > F.col("starts_at"))
+    ).select("camera_id", "starts_at", "ends_at")
+    within = silent.join(planned, "camera_id", "inner").select(
+        "camera_id", "silent_from", "silent_to",
+        F.greatest("starts_at", "silent_from").alias("_off"), F.least("ends_at", "silent_to").alias("_on"),
+    ).where(F.col("_off") < F.col("_on"))
+    # The end of the silence closes the last piece.
+    closing = silent.select("*", F.col("silent_to").alias("_off"), F.col("silent_to").alias("_on"))
+    before = Window.partitionBy("camera_id", "silent_from").orderBy("_off", "_on").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = within.unionByName(closing).select(
+        "camera_id", F.coalesce(F.max("_on").over(before), F.col("silent_from")).alias("silent_from"), F.col("_off").alias("silent_to")
+    )
+    micros = speed.elapsed_micros(F.col("silent_from"), F.col("silent_to"))
+    return pieces.where(micros >= least_us).where(F.col("silent_from") < F.col("silent_to")).select(
+        "camera_id", "silent_from", "silent_to", speed.hours(micros).alias("hours")
+    )

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadcam.operators.ranking import global_rank
+
 EXIT_COLUMNS = ["highway_num", "exit_num", "description", "mile_marker", "exit_city", "exit_state", "is_exit_open"]
 
 
@@ -90,3 +92,43 @@ def interchange_status(exits: DataFrame, interchanges: DataFrame) -> DataFrame:
             F.coalesce(F.col("exit1_open") & F.col("exit2_open"), F.lit(False)).alias("usable"),
         )
     )
+
+
+def opening_order(highways: DataFrame, requests: DataFrame) -> DataFrame:
+    """``version, highway_num`` of the requests that name a known highway.
+
+    ``requests`` holds ``highway_num`` and its place ``seq`` in the list.
+    """
+    known = requests.join(highways.select("highway_num").distinct(), "highway_num", "left_semi")
+    return global_rank(known, [F.col("seq").asc()], "version").select(F.col("version").cast("int"), "highway_num")
+
+
+def exit_versions(exits: DataFrame, openings: DataFrame) -> DataFrame:
+    """The whole exits table after each opening, with the ``version`` it belongs to.
+
+    An exit that is known to be closed is open from the first version that
+    opens its highway.
+    """
+    count = openings.count()
+    first = openings.groupBy("highway_num").agg(F.min("version").alias("_first"))
+    every = F.sequence(F.lit(1), F.lit(count)) if count else F.array().cast("array<int>")
+    opened = (F.col("is_exit_open") == F.lit(False)) & (F.col("version") >= F.col("_first"))
+    return (
+        exits.join(first, "highway_num", "left")
+        .withColumn("version", F.explode(every))
+        .withColumn("is_exit_open", F.when(opened, F.lit(True)).otherwise(F.col("is_exit_open")))
+        .select("version", *EXIT_COLUMNS)
+    )
+
+
+def exit_changes(exits: DataFrame, openings: DataFrame) -> DataFrame:
+    """Per version: the highway asked for and the exits that this opening changed."""
+    first = openings.groupBy("highway_num").agg(F.min("version").alias("version"))
+    changed = (
+        closed_exits(exits).join(first, "highway_num", "inner")
+        .groupBy("version").agg(F.sort_array(F.collect_set("exit_num")).alias("_changed"))
+    )
+    nums = F.coalesce(F.col("_changed"), F.array().cast("array<bigint>"))
+    return openings.join(changed, "version", "left").select(
+        "version", "highway_num", F.size(nums).cast("bigint").alias("exits_opened"), nums.alias("changed_exits")
+    )

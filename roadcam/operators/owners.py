@@ -9,7 +9,7 @@ vehicles are handled by the partial (map-side) aggregation of that sum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcam.functions.fines import tier_fine
@@ -116,3 +116,48 @@ def fine_histogram(after: DataFrame) -> DataFrame:
         .groupBy("fine")
         .agg(F.count(F.lit(1)).alias("owners"))
     )
+
+
+def weekly_violations(violations: DataFrame, vehicles: DataFrame, owners: DataFrame) -> DataFrame:
+    """Per owner and calendar week: violations, that week's fine, and the week before.
+
+    A violation belongs to the week (Monday to Sunday) of its later photo.
+    ``previous_violations`` counts the week directly before, 0 if it had none.
+    """
+    week = F.date_trunc("week", F.col("photo_timestamp2")).cast("date").alias("week_start")
+    per_vehicle = violations.groupBy(*VEHICLE_KEY, week).agg(F.count(F.lit(1)).alias("_n"))
+    weekly = (
+        per_vehicle.join(vehicle_charges(vehicles, owners), VEHICLE_KEY, "inner")
+        .groupBy(*OWNER_KEY, "week_start")
+        .agg(F.sum("_n").cast("bigint").alias("violations"))
+    )
+    by_week = Window.partitionBy(*OWNER_KEY).orderBy("week_start")
+    follows = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
+    return weekly.select(
+        *OWNER_KEY, "week_start", "violations",
+        tier_fine(F.col("violations")).cast("bigint").alias("fine"),
+        F.when(follows, F.lag("violations").over(by_week)).otherwise(F.lit(0)).cast("bigint").alias("previous_violations"),
+    )
+
+
+def fine_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Owners whose count or fine differs between two owners tables.
+
+    A null against a value is a difference. An owner in only one table always
+    appears, with nulls for the other.
+    """
+    def side(owners: DataFrame, name: str) -> DataFrame:
+        return clean_owners(owners).select(
+            *OWNER_KEY,
+            F.col("speeding_violations").alias(f"violations_{name}"), F.col("fine").alias(f"fine_{name}"),
+            F.lit(True).alias(f"_{name}"),
+        ).distinct()
+
+    same = (
+        F.col("_before").eqNullSafe(F.col("_after"))
+        & F.col("violations_before").eqNullSafe(F.col("violations_after"))
+        & F.col("fine_before").eqNullSafe(F.col("fine_after"))
+    )
+    return side(before, "before").join(side(after, "after"), OWNER_KEY, "full_outer").where(~same).select(
+        *OWNER_KEY, "violations_before", "violations_after", "fine_before", "fine_after"
+    )

@@ -16,6 +16,7 @@ from roadcam.operators import analytics as A
 from roadcam.operators import fines as FI
 from roadcam.operators import owners as O
 from roadcam.operators import pairs as P
+from roadcam.operators import zones as Z
 from roadcam.session import configure, scratch_path
 from roadcam.sources.tables import Tables, clean_owners, load_tables, read_version, write_version
 
@@ -203,3 +204,21 @@ def segment_travel_times(spark: SparkSession, data_dir: str, max_hours: float =
 def vehicle_trips(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     t = _tables(spark, data_dir)
     return A.vehicle_trips(t.photos, t.cameras, gap_minutes)
+
+
+def zone_fines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations and fine per owner where stretches of road have their own limits."""
+    t = _tables(spark, data_dir)
+    violations = Z.zone_violations(t.photos, t.cameras, t.highways, t.speed_zones)
+    return O.owner_fines(O.violations_per_owner(violations, t.vehicles, t.owners))
+
+
+def repeat_offender_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations and fine per owner and week, next to the week before."""
+    t = _tables(spark, data_dir)
+    return O.weekly_violations(violations_of(t), t.vehicles, t.owners)
+
+
+def fines_within_cap(spark: SparkSession, data_dir: str, cap: int | None = 100_000) -> DataFrame:
+    """The owners to bill so that their fines add up to the capped total."""
+    return FI.fines_within_cap(owners_after_fines(spark, data_dir), cap)

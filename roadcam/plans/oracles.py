@@ -370,7 +370,79 @@ wm AS (SELECT win, max(mx) OVER (ORDER BY win ROWS BETWEEN UNBOUNDED PRECEDING A
 k AS (SELECT DISTINCT camera_id, photo_timestamp FROM w JOIN wm USING (win) WHERE mark IS NULL OR photo_timestamp >= mark)
 SELECT camera_id, date_trunc('hour', photo_timestamp) AS hour_start, CAST(count(*) AS BIGINT) AS photos FROM k GROUP BY ALL"""
 
+REPEAT_OFFENDER_TREND_SQL = f"""WITH {VIOLATIONS_CTE},
+wk AS (SELECT ch.owner_state, ch.owner_license_id, CAST(date_trunc('week', vi.photo_timestamp2) AS DATE) AS week_start, count(*) AS n
+       FROM vi JOIN ch USING (vehicle_state, vehicle_license_plate) GROUP BY ALL)
+SELECT a.owner_state, a.owner_license_id, a.week_start, a.n AS violations,
+       CAST(CASE WHEN a.n >= 3 THEN 50 * a.n WHEN a.n = 2 THEN 40 ELSE 10 END AS BIGINT) AS fine, coalesce(b.n, 0) AS previous_violations
+FROM wk a LEFT JOIN wk b ON a.owner_state = b.owner_state AND a.owner_license_id = b.owner_license_id
+  AND b.week_start = a.week_start - 7"""
+
+# Each pair's way is cut at the ends of zones; miles under a limit take
+# 3.6e9 / limit microseconds. A hugeint multiple of all limits keeps it exact.
+ZONE_FINES_SQL = f"""WITH {VIOLATIONS_CTE},
+z AS (SELECT * FROM speed_zones WHERE speed_limit > 0 AND from_marker < to_marker),
+pt AS (SELECT highway_num, mile_marker AS m FROM cameras UNION SELECT highway_num, from_marker FROM z UNION SELECT highway_num, to_marker FROM z),
+st AS (SELECT highway_num, m AS hi, lag(m) OVER (PARTITION BY highway_num ORDER BY m) AS lo FROM pt WHERE m IS NOT NULL AND highway_num IS NOT NULL),
+li AS (SELECT st.*, coalesce((SELECT min(z.speed_limit) FROM z WHERE z.highway_num = st.highway_num AND z.from_marker <= st.lo AND z.to_marker >= st.hi),
+         (SELECT min(h.speed_limit) FROM highways h WHERE h.highway_num = st.highway_num AND h.speed_limit > 0)) AS lim FROM st WHERE lo IS NOT NULL),
+seg AS (SELECT a.camera_id AS c1, b.camera_id AS c2,
+          sum(CAST((hi - lo) * 10 AS HUGEINT) * 360000000 * CAST(1441440000 // lim AS HUGEINT)) AS lawful
+        FROM cameras a JOIN cameras b ON a.highway_num = b.highway_num AND a.mile_marker < b.mile_marker
+        JOIN li ON li.highway_num = a.highway_num AND lo >= a.mile_marker AND hi <= b.mile_marker WHERE lim IS NOT NULL GROUP BY ALL),
+both_ways AS (SELECT c1, c2, lawful FROM seg UNION ALL SELECT c2, c1, lawful FROM seg),
+zv AS (SELECT ch.owner_state, ch.owner_license_id, count(*) AS n
+       FROM pr JOIN both_ways ON camera_id1 = c1 AND camera_id2 = c2 JOIN ch USING (vehicle_state, vehicle_license_plate)
+       WHERE CAST(us AS HUGEINT) * 1441440000 < lawful GROUP BY ALL)
+SELECT owner_state, owner_license_id, n AS speeding_violations, {TIER} AS fine FROM zv"""
+
+UNPLANNED_CAMERA_OUTAGES_SQL = """WITH
+pe AS (SELECT min(photo_timestamp) AS a, max(photo_timestamp) AS b FROM photos),
+ti AS (SELECT camera_id, photo_timestamp AS t FROM photos WHERE camera_id IN (SELECT camera_id FROM cameras)
+       UNION SELECT camera_id, a FROM cameras, pe UNION SELECT camera_id, b FROM cameras, pe),
+si AS (SELECT camera_id, lag(t) OVER (PARTITION BY camera_id ORDER BY t) AS a, t AS b FROM ti WHERE t IS NOT NULL),
+ga AS (SELECT * FROM si WHERE epoch_us(b) - epoch_us(a) >= 43200000000),
+dn AS (SELECT camera_id, coalesce(starts_at, TIMESTAMP '1900-01-01') AS s, coalesce(ends_at, TIMESTAMP '2900-01-01') AS e
+       FROM camera_downtime WHERE starts_at IS NULL OR ends_at IS NULL OR ends_at > starts_at),
+-- A remainder starts at the silence's start or a downtime's end that no downtime covers, and runs to the next downtime.
+fr AS (SELECT camera_id, a, b, a AS f FROM ga UNION SELECT ga.camera_id, a, b, e FROM ga JOIN dn USING (camera_id) WHERE e > a AND e < b),
+re AS (SELECT fr.camera_id, f, least(b, coalesce((SELECT min(s) FROM dn WHERE dn.camera_id = fr.camera_id AND s > f), b)) AS g
+       FROM fr WHERE NOT EXISTS (SELECT 1 FROM dn WHERE dn.camera_id = fr.camera_id AND s <= f AND e > f))
+SELECT camera_id, f AS silent_from, g AS silent_to, (epoch_us(g) - epoch_us(f)) / 3600000000.0 AS hours
+FROM re WHERE epoch_us(g) - epoch_us(f) >= 43200000000"""
+
+HIGHWAY_TRANSFERS_SQL = f"""WITH {PAIRS_CTE},
+ti AS (SELECT DISTINCT vehicle_state, vehicle_license_plate, photo_timestamp AS t FROM ps),
+sp AS (SELECT *, lag(t) OVER (PARTITION BY vehicle_state, vehicle_license_plate ORDER BY t) AS p FROM ti),
+mv AS (SELECT a.highway_num AS highway_num1, b.highway_num AS highway_num2, epoch_us(t) - epoch_us(p) AS us
+       FROM sp JOIN ps a ON a.vehicle_state = sp.vehicle_state AND a.vehicle_license_plate = sp.vehicle_license_plate AND a.photo_timestamp = p
+       JOIN ps b ON b.vehicle_state = sp.vehicle_state AND b.vehicle_license_plate = sp.vehicle_license_plate AND b.photo_timestamp = t
+       WHERE a.highway_num <> b.highway_num AND epoch_us(t) - epoch_us(p) <= 7200000000)
+SELECT highway_num1, highway_num2, count(*) AS transfers, quantile_disc(us, 0.5) / 1e6 AS median_seconds,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM interchanges) i WHERE (i.highway_num1 = mv.highway_num1 AND i.highway_num2 = mv.highway_num2)
+          OR (i.highway_num1 = mv.highway_num2 AND i.highway_num2 = mv.highway_num1)) AS interchanges
+FROM mv GROUP BY highway_num1, highway_num2"""
+
+CAMERA_CLOCK_SKEW_SQL = f"""WITH {PAIRS_CTE},
+k AS (SELECT highway_num, vehicle_state, vehicle_license_plate, camera_id, mile_marker AS m, epoch_us(photo_timestamp) AS us FROM ps WHERE mile_marker IS NOT NULL),
+d AS (SELECT s.camera_id, ((s.us - a.us) * CAST((b.m - a.m) * 10 AS BIGINT) - (b.us - a.us) * CAST((s.m - a.m) * 10 AS BIGINT))
+             / CAST((b.m - a.m) * 10 AS DOUBLE) / 1e6 AS off
+      FROM k s JOIN k a USING (highway_num, vehicle_state, vehicle_license_plate) JOIN k b USING (highway_num, vehicle_state, vehicle_license_plate)
+      WHERE a.m < s.m AND b.m > s.m AND abs(s.us - a.us) <= 3600000000 AND abs(s.us - b.us) <= 3600000000)
+SELECT c.camera_id, count(off) AS passages, quantile_disc(off, 0.5) AS offset_seconds FROM cameras c LEFT JOIN d USING (camera_id) GROUP BY c.camera_id"""
+
+EXIT_CHANGE_HISTORY_SQL = """SELECT CAST(row_number() OVER (ORDER BY h.highway_num) AS INTEGER) AS version, h.highway_num,
+  (SELECT count(DISTINCT exit_num) FROM exits e WHERE e.highway_num = h.highway_num AND NOT is_exit_open) AS exits_opened,
+  coalesce((SELECT list(DISTINCT exit_num ORDER BY exit_num) FROM exits e WHERE e.highway_num = h.highway_num AND NOT is_exit_open), []) AS changed_exits
+FROM highways h"""
+
 ORACLES: dict[str, str] = {
+    "repeat_offender_trend": REPEAT_OFFENDER_TREND_SQL,
+    "zone_fines": ZONE_FINES_SQL,
+    "unplanned_camera_outages": UNPLANNED_CAMERA_OUTAGES_SQL,
+    "highway_transfers": HIGHWAY_TRANSFERS_SQL,
+    "camera_clock_skew": CAMERA_CLOCK_SKEW_SQL,
+    "exit_change_history": EXIT_CHANGE_HISTORY_SQL,
     "photo_sightings": PHOTO_SIGHTINGS_SQL,
     "photo_pairs": PHOTO_PAIRS_SQL,
     "speeding_pairs": SPEEDING_PAIRS_SQL,

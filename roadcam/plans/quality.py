@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadcam import schemas
 from roadcam.operators import quality as Q
 from roadcam.session import configure, scratch_path
+from roadcam.sources import extracts as X
 from roadcam.sources.tables import Tables, load_tables, trim_codes
 
 
@@ -93,7 +94,7 @@ def load_registry_tables(
         raw = getattr(t, name)
         loaded, quarantined = split_loadable(raw, name)
         loaded.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
-        bad.append(quarantined.select(F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("row")))
+        bad.append(quarantined.select(F.lit(name).alias("table_name"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")))
         stats.append(
             raw.agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(name).alias("table_name"), "rows_read")
         )
@@ -122,3 +123,19 @@ def load_registry_tables(
             F.coalesce(F.col("rows_quarantined"), F.lit(0)).cast("bigint").alias("rows_quarantined"),
         )
     )
+
+
+def load_delimited(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load text extracts into typed tables, and return the loaded rows as lines.
+
+    Writes one typed table per extract, with each row's ``line_no``, and the
+    lines that do not load to ``rejects``, each with its reason.
+    """
+    base = output_dir or scratch_path(spark, "extracts")
+    checked = X.with_reasons(_tables(spark, data_dir).registry_lines)
+    checked.where(F.col("reason").isNotNull()).write.parquet(f"{base}/rejects")
+    loaded = []
+    for name in X.EXTRACT_TABLES:
+        X.typed_rows(checked, name).write.parquet(f"{base}/{name}")
+        loaded.append(X.as_lines(spark.read.parquet(f"{base}/{name}"), name))
+    return reduce(DataFrame.unionByName, loaded)

@@ -14,10 +14,11 @@ from roadcam import schemas
 from roadcam.operators import approx as AP
 from roadcam.operators import cameras as C
 from roadcam.operators import exits as E
+from roadcam.operators import movements as M
 from roadcam.operators import network as N
 from roadcam.operators import pairs as P
 from roadcam.session import configure, scratch_path
-from roadcam.sources.tables import Tables, load_tables, read_version, write_version
+from roadcam.sources.tables import Tables, load_tables, read_version, write_version, write_versions
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -99,6 +100,24 @@ def segment_speed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return AP.segment_speed_model(t.photos, t.cameras, t.highways)
 
 
+def unplanned_camera_outages(spark: SparkSession, data_dir: str, min_hours: float = 12) -> DataFrame:
+    """Long silences of cameras outside their planned downtime."""
+    t = _tables(spark, data_dir)
+    return C.unplanned_outages(t.photos, t.cameras, t.camera_downtime, min_hours)
+
+
+def camera_clock_skew(spark: SparkSession, data_dir: str, max_hours: float = 1) -> DataFrame:
+    """How far each camera's clock is ahead, from vehicles seen on both sides of it."""
+    t = _tables(spark, data_dir)
+    return M.camera_clock_skew(t.photos, t.cameras, max_hours)
+
+
+def highway_transfers(spark: SparkSession, data_dir: str, max_hours: float = 2) -> DataFrame:
+    """Moves of vehicles between highways, their usual duration, and the links between the two."""
+    t = _tables(spark, data_dir)
+    return M.highway_transfers(t.photos, t.cameras, t.interchanges, max_hours)
+
+
 # ------------------------------------------------------------------- exits
 
 
@@ -139,6 +158,27 @@ def open_all_exits(
     return E.exits_opened(t.highways, t.exits, req)
 
 
+def exit_change_history(
+    spark: SparkSession, data_dir: str, highway_nums: list[int] | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Open highways one after the other, keep the exits table after each, and list the changes.
+
+    ``highway_nums`` is the order of the openings; by default every highway in
+    ascending order. Version n of the written table is the state after the
+    n-th opening of a known highway.
+    """
+    t = _tables(spark, data_dir)
+    if highway_nums is None:
+        requests = t.highways.select("highway_num", F.col("highway_num").alias("seq"))
+    else:
+        requests = spark.createDataFrame(list(enumerate(highway_nums)), "seq bigint, highway_num bigint")
+    openings = E.opening_order(t.highways, requests)
+    notes = {r.version: f"highway {r.highway_num} opened" for r in openings.collect()}  # one short row per request
+    if notes:
+        write_versions(E.exit_versions(t.exits, openings), output_dir or scratch_path(spark, "exits"), notes)
+    return E.exit_changes(t.exits, openings)
+
+
 def exit_status_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.exit_status_by_state(_tables(spark, data_dir).exits)
 

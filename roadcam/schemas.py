@@ -75,6 +75,28 @@ PHOTO_FEED = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+SPEED_ZONES = T.StructType([
+    T.StructField("zone_id", T.LongType()),
+    T.StructField("highway_num", T.LongType()),
+    T.StructField("from_marker", MILES),
+    T.StructField("to_marker", MILES),
+    T.StructField("speed_limit", T.IntegerType()),
+])
+
+CAMERA_DOWNTIME = T.StructType([
+    T.StructField("downtime_id", T.LongType()),
+    T.StructField("camera_id", T.LongType()),
+    T.StructField("starts_at", T.TimestampNTZType()),
+    T.StructField("ends_at", T.TimestampNTZType()),
+    T.StructField("reason", T.StringType()),
+])
+
+REGISTRY_LINES = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
 SCHEMAS = {
     "highways": HIGHWAYS,
     "exits": EXITS,
@@ -84,6 +106,9 @@ SCHEMAS = {
     "vehicles": VEHICLES,
     "photos": PHOTOS,
     "photo_feed": PHOTO_FEED,
+    "speed_zones": SPEED_ZONES,
+    "camera_downtime": CAMERA_DOWNTIME,
+    "registry_lines": REGISTRY_LINES,
 }
 
 # The seven road and registry tables, parents before children.

@@ -167,6 +167,22 @@ def write_version(
     return path
 
 
+def write_versions(df: DataFrame, base: str, notes: dict[int, str]) -> None:
+    """Write several whole versions at once and commit them together.
+
+    ``df`` holds the rows of all versions, told apart by ``version``; ``notes``
+    names every version, also one without rows. ``base`` must be a new table.
+    """
+    spark = df.sparkSession
+    if latest_version(spark, base) is not None:
+        raise ValueError(f"{base} already has versions")
+    root = f"{base.rstrip('/')}/set-{uuid.uuid4().hex[:8]}"
+    df.repartition("version").write.mode("errorifexists").partitionBy("version").parquet(root)
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    rows = [(v, f"{root}/version={v}", now, note, None, None) for v, note in notes.items()]
+    spark.createDataFrame(rows, VERSION_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(base))
+
+
 def read_version(spark: SparkSession, base: str, schema: T.StructType, version: int | None = None) -> DataFrame:
     """Read a committed version (the latest by default)."""
     if version is None:

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["highways", "exits", "interchanges", "cameras", "owners", "vehicles", "photos", "photo_feed"]
+TABLES = ["highways", "exits", "interchanges", "cameras", "owners", "vehicles", "photos", "photo_feed", "speed_zones", "camera_downtime", "registry_lines"]
 
 
 def data_root() -> str:
