@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from roadcam.functions import speed
 from roadcam.operators.analytics import consecutive_steps
 from roadcam.schemas import VEHICLE_KEY
-from roadcam.sources.tables import clean_photos
+from roadcam.sources.tables import clean_photos, trim_codes
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
@@ -39,7 +39,7 @@ def _distinct_estimate(key: F.Column) -> F.Column:
 def approx_daily_distinct_vehicles(photos: DataFrame, cameras: DataFrame) -> DataFrame:
     cams = cameras.where(F.col("highway_num").isNotNull()).select("camera_id", "highway_num")
     return (
-        clean_photos(photos).join(cams, "camera_id", "inner")
+        trim_codes(photos, VEHICLE_KEY).join(cams, "camera_id", "inner")
         .groupBy("highway_num", F.to_date("photo_timestamp").alias("day"))
         .agg(_distinct_estimate(_vehicle()).alias("vehicles_estimate"))
     )
@@ -47,7 +47,7 @@ def approx_daily_distinct_vehicles(photos: DataFrame, cameras: DataFrame) -> Dat
 
 def approx_camera_distinct_vehicles(photos: DataFrame) -> DataFrame:
     return (
-        clean_photos(photos)
+        trim_codes(photos, VEHICLE_KEY)
         .groupBy("camera_id", F.date_trunc("hour", "photo_timestamp").cast("timestamp_ntz").alias("hour_start"))
         .agg(_distinct_estimate(_vehicle()).alias("vehicles_estimate"))
     )
