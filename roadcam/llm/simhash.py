@@ -27,10 +27,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from roadcam.llm.text import LOWER, cut, documents_of
+from roadcam.llm.text import LOWER, cut, documents_of, numbered
 
 SHINGLE = 3
 RADIUS = 2
@@ -153,12 +152,16 @@ def components(links: DataFrame) -> DataFrame:
         roots = after
 
 
+def with_roots(codes: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Add root, the smallest fingerprint of the group, to rows with a fingerprint in column ``code``."""
+    roots = components(near_links(codes, radius)).select(F.col("node").alias("code"), "root")
+    return codes.join(roots, "code", "left").withColumn("root", F.coalesce("root", "code"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """(doc_id, code, component_id) for each row of docs (doc_id, text)."""
     marked = cut(docs.select("doc_id", fingerprint("text", shingle).alias("code")))
-    codes = marked.groupBy("code").agg(F.min("doc_id").alias("first"))
-    roots = components(near_links(codes, radius)).select(F.col("node").alias("code"), "root")
-    grouped = codes.join(roots, "code", "left").withColumn("root", F.coalesce("root", "code"))
+    grouped = with_roots(marked.groupBy("code").agg(F.min("doc_id").alias("first")), radius)
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     return marked.join(grouped.join(smallest, "root").select("code", "component_id"), "code").select("doc_id", "code", "component_id")
 
@@ -170,8 +173,10 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """The documents with one left of each near-duplicate group: that with the smallest id."""
-    first = near_duplicates(docs, shingle, radius).where("doc_id <=> component_id").select(F.col("doc_id").alias("keep")).distinct()
-    turn = F.row_number().over(W.partitionBy("id").orderBy(F.xxhash64("doc.text")))
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"))
-    return rows.join(first, F.col("id").eqNullSafe(F.col("keep")), "left_semi").withColumn("turn", turn).where("turn = 1").select("doc.*")
+    """The documents with one left of each near-duplicate group: that with the smallest id, null ids last, then by a hash of the text."""
+    rows = numbered(docs)
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", F.xxhash64("doc.text").alias("text"), "row")
+    marked = rows.select(fingerprint("doc.text", shingle).alias("code"), order.alias("at"))
+    codes = cut(marked.groupBy("code").agg(F.min("at").alias("first")))
+    keep = with_roots(codes, radius).groupBy("root").agg(F.min("first").alias("first")).select("first.row")
+    return rows.join(keep, "row", "left_semi").select("doc.*")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcam.session import checkpoint_root
+from roadcam.session import checkpoint_root, scratch_path
 
 #: Words are runs of anything but a blank and the control characters tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -128,3 +128,15 @@ def cut(df: DataFrame) -> DataFrame:
     """Compute once and keep in the shared checkpoint folder, where a lost executor takes nothing with it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """(row, doc): the documents, all their columns in ``doc``, each with a number that no other row has.
+
+    Ids may be null or shared, so they cannot tell rows apart. The rows are
+    stored with their numbers in the shared checkpoint folder: made anew by each
+    reader, the numbers could differ.
+    """
+    path = scratch_path(docs.sparkSession, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
