@@ -2,7 +2,7 @@
 
 A line repeats another if it is equal, or if both have at least MIN_WORDS words
 and changing, adding or removing one word makes them equal. Of lines that
-repeat each other the earliest stays, by doc_id and then by place in the
+repeat each other the earliest stays, by doc_id, then by row and by place in the
 document; a line goes as soon as any earlier line is that close. Words are what
 stands between single blanks.
 
@@ -18,7 +18,8 @@ emit keys, and only for places outside that half.
 
 Blank lines always stay. Null texts stay null, documents whose lines have all
 gone stay with an empty text, and repeated documents lose all their lines but
-the first one's. Everything is DataFrame functions; no text is compared in
+the first one's. Ids only order the documents: they may be null or shared, so
+lines belong to a row, not to an id. Everything is DataFrame functions; no text is compared in
 Python.
 """
 
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from roadcam.llm.text import cut, documents_of
+from roadcam.llm.text import cut, documents_of, keyed
 
 MIN_WORDS = 5
 
@@ -48,9 +49,9 @@ def _halves(line: Column, n: Column, min_words: int) -> Column:
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """(place, line) of every line that is not blank; place is (doc_id, number of the line from 0)."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return lines.where(F.trim("line") != "").select(F.struct("doc_id", "at").alias("place"), "line")
+    """(place, line) of every line that is not blank; place is (doc_id, row, number of the line from 0)."""
+    lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    return lines.where(F.trim("line") != "").select(F.struct("doc_id", "row", "at").alias("place"), "line")
 
 
 def near_repeats(lines: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def _one_edit(a: Column, b: Column, i: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, gone): the numbers of the lines that go, for each document that loses any."""
+    """(row, gone): the numbers of the lines that go, for each of docs (row, doc_id, text) that loses any."""
     hashed = lines_of(docs).select("place", "line", F.xxhash64("line").alias("id"), F.octet_length("line").alias("size"))
     n = _word_count(F.col("line"))
     different = cut(
@@ -110,28 +111,28 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         halves.join(common, "half", "left_semi").groupBy("first")
         .agg(F.max(F.col("side") % 2 == 0).alias("front"), F.max(F.col("side") % 2 == 1).alias("back"))
     )
-    wanted = sides.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.at", "front", "back")).alias("wanted"))
+    wanted = sides.groupBy("first.row").agg(F.collect_list(F.struct("first.at", "front", "back")).alias("wanted"))
     read = F.transform("wanted", lambda w: F.struct(w["at"].alias("at"), F.get("lines", w["at"]).alias("line"), w["front"].alias("front"), w["back"].alias("back")))
     close = cut(
-        docs.select("doc_id", F.split("text", "\n").alias("lines")).join(wanted, "doc_id")
-        .select("doc_id", F.explode(read).alias("l")).select(F.struct("doc_id", "l.at").alias("place"), "l.line", "l.front", "l.back")
+        docs.select("doc_id", "row", F.split("text", "\n").alias("lines")).join(wanted, "row")
+        .select("doc_id", "row", F.explode(read).alias("l")).select(F.struct("doc_id", "row", "l.at").alias("place"), "l.line", "l.front", "l.back")
     )
     near = near_repeats(close).select(F.col("place").alias("first"), F.lit(True).alias("near"))
     repeated = different.join(near, "first", "left").where("copies > 1 OR near").select("id", "size", F.when(F.col("near").isNull(), F.col("first")).alias("stays"))
     return (
         hashed.select("place", "id", "size").join(repeated, ["id", "size"]).where(~F.col("place").eqNullSafe(F.col("stays")))
-        .groupBy("place.doc_id").agg(F.collect_set("place.at").alias("gone"))
+        .groupBy("place.row").agg(F.collect_set("place.at").alias("gone"))
     )
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc`` (all columns the documents came with), their text without repeated lines, and the lines before and after."""
-    gone = repeated_lines(docs, min_words).select(F.col("doc_id").alias("key"), "gone")
+    rows = keyed(docs)
+    gone = repeated_lines(rows.select("row", "doc.doc_id", "doc.text"), min_words)
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     stay = F.transform(F.array_except(numbers, "gone"), lambda i: F.get("lines", i))
     return (
-        docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.split("text", "\n").alias("lines"))
-        .join(gone, F.col("id").eqNullSafe(F.col("key")), "left")
+        rows.select("row", "doc", F.split("doc.text", "\n").alias("lines")).join(gone, "row", "left")
         .select(
             "doc", F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(stay, "\n")).alias("text"),
             F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcam.llm.text import LOWER, cut, documents_of, numbered
+from roadcam.llm.text import LOWER, cut, documents_of, keyed
 
 SHINGLE = 3
 RADIUS = 2
@@ -174,7 +174,7 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """The documents with one left of each near-duplicate group: that with the smallest id, null ids last, then by a hash of the text."""
-    rows = numbered(docs)
+    rows = keyed(docs)
     order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", F.xxhash64("doc.text").alias("text"), "row")
     marked = rows.select(fingerprint("doc.text", shingle).alias("code"), order.alias("at"))
     codes = cut(marked.groupBy("code").agg(F.min("at").alias("first")))

@@ -130,13 +130,16 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """(row, doc): the documents, all their columns in ``doc``, each with a number that no other row has.
+def keyed(docs: DataFrame) -> DataFrame:
+    """(row, doc): the documents, all their columns in ``doc``, each with a key that no other row has.
 
-    Ids may be null or shared, so they cannot tell rows apart. The rows are
-    stored with their numbers in the shared checkpoint folder: made anew by each
-    reader, the numbers could differ.
+    The key is the doc_id if every row has one of its own. Otherwise rows are
+    numbered and stored with their numbers in the shared checkpoint folder: made
+    anew by each reader, the numbers could differ.
     """
+    doc = F.struct("*").alias("doc")
+    if docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 OR doc_id IS NULL").isEmpty():
+        return docs.select(F.col("doc_id").alias("row"), doc)
     path = scratch_path(docs.sparkSession, "numbered")
-    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    docs.select(F.monotonically_increasing_id().alias("row"), doc).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
