@@ -70,11 +70,13 @@ def repeated_starts(texts: list[bytes], length: int = LENGTH) -> list[np.ndarray
     letters = np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.int64) + 1
     letters[ends - 1] = 0
     n = len(letters)
+    here, last = np.arange(n), np.repeat(ends - 1, sizes + 1)
     # Ranks of all strings of PACKED, twice, four times ... as many letters, up to the longest text.
+    # What follows the end of a text does not count: texts that end alike are equal from there on.
     key = np.zeros(n, np.int64)
     padded = np.append(letters, np.zeros(PACKED, np.int64))
     for i in range(PACKED):
-        key = key << 9 | padded[i : i + n]
+        key = key << 9 | np.where(here + i <= last, padded[i : i + n], 0)
     ranks, spans = [], []
     span = PACKED
     while True:
@@ -87,7 +89,7 @@ def repeated_starts(texts: list[bytes], length: int = LENGTH) -> list[np.ndarray
         spans.append(span)
         if span > sizes.max() or rank[order[-1]] == n:
             break
-        key = rank[:n] * (n + 1) + rank[np.minimum(np.arange(n) + span, n)]
+        key = rank[:n] * (n + 1) + rank[np.where(here + span <= last, here + span, n)]
         span *= 2
 
     # The transform: the letter before each suffix in order. Runs of one letter keep only their ends.
@@ -95,7 +97,7 @@ def repeated_starts(texts: list[bytes], length: int = LENGTH) -> list[np.ndarray
     before = letters[order - 1]
     begins = ends - sizes - 1
     place = np.empty(n, np.int64)
-    place[order] = np.arange(n)
+    place[order] = here
     change = np.flatnonzero(np.diff(before)) + 1
     heads, tails = change, change - 1
 
@@ -116,10 +118,9 @@ def repeated_starts(texts: list[bytes], length: int = LENGTH) -> list[np.ndarray
         value = np.full(n, -1, np.int64)
         value[order[edge]] = 0
         value[order[at]] = match(order[at], order[at + step])
-        sampled = np.maximum.accumulate(np.where(value >= 0, np.arange(n), 0))
-        longest = np.maximum(longest, value[sampled] - (np.arange(n) - sampled))
-    left = np.repeat(ends - 1, sizes + 1) - np.arange(n)
-    starts = np.flatnonzero(np.minimum(longest, left) >= length)
+        sampled = np.maximum.accumulate(np.where(value >= 0, here, 0))
+        longest = np.maximum(longest, value[sampled] - (here - sampled))
+    starts = np.flatnonzero(np.minimum(longest, last - here) >= length)
     cuts = np.searchsorted(starts, np.concatenate(([0], ends)))
     return [starts[a:b] - (e - s - 1) for a, b, e, s in zip(cuts, cuts[1:], ends, sizes, strict=False)]
 
