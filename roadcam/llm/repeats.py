@@ -125,7 +125,7 @@ def repeated_starts(texts: list[bytes], length: int = LENGTH) -> list[np.ndarray
     return [starts[a:b] - (e - s - 1) for a, b, e, s in zip(cuts, cuts[1:], ends, sizes, strict=False)]
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, shard: int = SHARD) -> DataFrame:
     """(text_id, spans): what is repeated in each text, as (start, size) in bytes; text_id is the text's xxhash64."""
     small_batches(docs.sparkSession)
     texts = docs.select(F.xxhash64("text").alias("text_id"), "text").where(F.octet_length("text") >= length)
@@ -162,7 +162,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
         texts.join(wanted, "text_id").mapInArrow(read, "text_id long, start int, anchor long, copies long, rivals long, bytes binary")
         .dropDuplicates(["text_id", "start"])
     )
-    shards = 1 + held.count() // SHARD
+    shards = 1 + held.count() // shard
 
     def index(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
@@ -176,14 +176,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
                 prefix, at = prefix_hash(np.frombuffer(data, np.uint8)), np.arange(len(data) - length + 1)
                 yield pa.record_batch({"string": pa.array(span_hash(prefix, at, at + length).view(np.int64)), "text_id": pa.array(np.full(len(at), text_id)), "start": pa.array(at + start, pa.int32()), "copies": pa.array(np.full(len(at), copies))})
 
-    indexed = held.where(F.col("rivals") <= SHARD).groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInArrow(index, "text_id long, start int")
-    single = held.where(F.col("rivals") > SHARD).mapInArrow(strings, "string long, text_id long, start int, copies long")
+    indexed = held.where(F.col("rivals") <= shard).groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInArrow(index, "text_id long, start int")
+    single = held.where(F.col("rivals") > shard).mapInArrow(strings, "string long, text_id long, start int, copies long")
     counted = single.join(single.groupBy("string").agg(F.sum("copies").alias("all")).where("all > 1"), "string").where("copies = 1").select("text_id", "start")
     strings_found = indexed.union(counted).withColumn("size", F.lit(length))
     return whole.union(strings_found).groupBy("text_id").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, shard: int = SHARD) -> DataFrame:
     """``doc`` (all columns but the text), n_bytes, removed (runs as start and end in bytes) and kept, the other bytes."""
 
     @F.arrow_udf("struct<n_bytes:bigint,removed:array<struct<start:bigint,end:bigint>>,kept:binary>")
@@ -206,7 +206,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     rows = docs.select(rest.alias("doc"), "text", F.xxhash64("text").alias("text_id"))
-    return rows.join(repeated_spans(docs, length), "text_id", "left").select("doc", keep("text", "spans").alias("k")).select("doc", "k.*")
+    return rows.join(repeated_spans(docs, length, shard=shard), "text_id", "left").select("doc", keep("text", "spans").alias("k")).select("doc", "k.*")
 
 
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
