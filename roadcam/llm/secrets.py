@@ -1,7 +1,7 @@
 """Secrets in documents, with false positives removed by a random forest.
 
-Every run of at least 16 letters, digits and signs that has a digit in it is a
-candidate. Most candidates are identifiers, checksums or numbers, not secrets.
+Every run of at least 16 letters, digits and signs is a candidate, and so is every
+value, however short, that follows a name and = or a colon. Most candidates are identifiers, checksums or numbers, not secrets.
 A random forest tells them apart by what findings labelled by people have in
 common: the length of the candidate, how often it changes between letters,
 digits and signs, how varied it is, how much of it is made of dictionary words,
@@ -28,8 +28,13 @@ from pyspark.sql import functions as F
 from roadcam.llm.text import cut
 
 SIGNS = r"[A-Za-z0-9+/=_\-]"
-#: The empty place before each candidate.
-BEFORE_CANDIDATE = rf"(?<!{SIGNS})(?={SIGNS}{{16}})(?={SIGNS}*[0-9])"
+#: The empty place before each long run; runs of signs alone, such as ruled lines, are none.
+BEFORE_RUN = rf"(?<!{SIGNS})(?={SIGNS}{{16}})(?={SIGNS}*[A-Za-z0-9])"
+#: The empty place before each value with a name that is not a long run by itself.
+BEFORE_VALUE = (
+    rf"(?=[A-Za-z0-9+/_\-])(?<=[=:][\"'\s]{{0,3}})(?:(?<={SIGNS})|(?!{SIGNS}{{16}}))"
+    rf"(?<=(?<!{SIGNS})[A-Za-z][A-Za-z0-9_\-]{{0,40}}[\"']?\s{{0,2}}[=:][\"'\s]{{0,3}})"
+)
 #: Characters before and after a candidate in which its neighbouring words are looked for.
 AROUND = 100
 DICTIONARY_ROWS = 20
@@ -46,7 +51,8 @@ def _plain(word: Column) -> Column:
 def candidates(docs: DataFrame, text: str = "text", path: str = "source") -> DataFrame:
     """One row per candidate: ``doc`` (the other columns), candidate, path, and the words around it: name, before, after."""
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
-    parts = docs.select(rest.alias("doc"), F.coalesce(path, F.lit("")).alias("path"), F.split(F.concat(F.lit(" "), text), BEFORE_CANDIDATE).alias("parts"))
+    starts = F.explode(F.array(*[F.split(F.concat(F.lit(" "), text), place) for place in (BEFORE_RUN, BEFORE_VALUE)]))
+    parts = docs.select(rest.alias("doc"), F.coalesce(path, F.lit("")).alias("path"), starts.alias("parts"))
     pairs = F.arrays_zip(F.slice("parts", F.lit(1), F.size("parts") - 1).alias("left"), F.slice("parts", F.lit(2), F.size("parts") - 1).alias("right"))
     found = parts.where(F.size("parts") > 1).select("doc", "path", F.explode(pairs).alias("at"))
     words = F.filter(F.transform(F.split(F.substring("at.left", -AROUND, AROUND), r"\s+"), _plain), lambda w: w != "")
