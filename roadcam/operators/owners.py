@@ -50,9 +50,13 @@ def violations_per_vehicle(violations: DataFrame) -> DataFrame:
 
 def violations_per_owner(violations: DataFrame, vehicles: DataFrame, owners: DataFrame) -> DataFrame:
     """Violations charged to each owner, over all its vehicles and highways."""
+    return charged_to_owners(violations_per_vehicle(violations), vehicles, owners)
+
+
+def charged_to_owners(per_vehicle: DataFrame, vehicles: DataFrame, owners: DataFrame) -> DataFrame:
+    """The same from each vehicle's number of ``violations``."""
     return (
-        violations_per_vehicle(violations)
-        .join(vehicle_charges(vehicles, owners), VEHICLE_KEY, "inner")
+        per_vehicle.join(vehicle_charges(vehicles, owners), VEHICLE_KEY, "inner")
         .groupBy(*OWNER_KEY)
         .agg(F.sum("violations").cast("bigint").alias("speeding_violations"))
     )

@@ -17,6 +17,7 @@ from roadcam.operators import fines as FI
 from roadcam.operators import owners as O
 from roadcam.operators import pairs as P
 from roadcam.operators import zones as Z
+from roadcam.operators.violation_counts import violations_per_vehicle
 from roadcam.session import configure, scratch_path
 from roadcam.sources.tables import Tables, clean_owners, load_tables, read_version, write_version
 
@@ -35,7 +36,8 @@ def violations_of(t: Tables) -> DataFrame:
 
 
 def per_owner_of(t: Tables) -> DataFrame:
-    return O.violations_per_owner(violations_of(t), t.vehicles, t.owners)
+    """Each owner's violations, counted without listing them."""
+    return O.charged_to_owners(violations_per_vehicle(t.photos, t.cameras, t.highways), t.vehicles, t.owners)
 
 
 def owners_after_of(t: Tables) -> DataFrame:
