@@ -6,7 +6,7 @@ the second strictly later. Every such pair counts, not only consecutive ones,
 a camera may pair with itself, and equal times never pair.
 
 Listing all pairs is quadratic in a vehicle's sightings on a highway, so only
-`photo_pairs` does it. Everything that needs *violations* uses an exact time
+`photo_pairs` does it, block by block where there are many. Everything that needs *violations* uses an exact time
 bucket join instead. A pair can only be too fast when it is less than
 ``span / limit`` hours apart, where ``span`` is the distance between the two
 outermost cameras of the highway, so sightings are bucketed by that width and
@@ -18,14 +18,18 @@ handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadcam.functions import speed
-from roadcam.sources.tables import clean_photos
+from roadcam.schemas import VEHICLE_KEY
+from roadcam.sources.tables import clean_photos, trim_codes
 
 PAIR_KEY = ["highway_num", "vehicle_state", "vehicle_license_plate"]
 
+#: Sightings of one vehicle on one highway that are paired in one place.
+BLOCK = 1000
+
 PAIR_COLUMNS = [
     "highway_num", "vehicle_state", "vehicle_license_plate",
     "camera_id1", "photo_timestamp1", "camera_id2", "photo_timestamp2",
@@ -56,9 +60,10 @@ def pairable_sightings(photos: DataFrame, cameras: DataFrame) -> DataFrame:
     )
 
 
-def _pair_side(sightings: DataFrame, n: int) -> DataFrame:
+def _pair_side(sightings: DataFrame, n: int, *blocks: Column) -> DataFrame:
     return sightings.select(
         *PAIR_KEY,
+        *blocks,
         F.col("camera_id").alias(f"camera_id{n}"),
         F.col("photo_timestamp").alias(f"photo_timestamp{n}"),
         F.col("mile_marker").alias(f"mile_marker{n}"),
@@ -80,13 +85,24 @@ def _with_measures(pairs: DataFrame) -> DataFrame:
     )
 
 
-def pairs_with_markers(photos: DataFrame, cameras: DataFrame) -> DataFrame:
-    """All pairs with both markers, elapsed microseconds, distance, hours, mph."""
+def pairs_with_markers(photos: DataFrame, cameras: DataFrame, block: int = BLOCK) -> DataFrame:
+    """All pairs with both markers, elapsed microseconds, distance, hours, mph.
+
+    The sightings of a vehicle with more than ``block`` on a highway are dealt into blocks of
+    about that size, and every two blocks are joined on their own. So its pairs spread over all tasks, and
+    each sighting is copied once per block, not once per pair.
+    """
     s = pairable_sightings(photos, cameras)
-    a = _pair_side(s, 1)
-    b = _pair_side(s, 2)
-    joined = a.join(b, PAIR_KEY, "inner").where(F.col("photo_timestamp2") > F.col("photo_timestamp1"))
-    return _with_measures(joined)
+    # Repeated photos only make the blocks a little smaller, so they need no removal here.
+    taken = trim_codes(photos, VEHICLE_KEY).join(cameras.select("camera_id", "highway_num"), "camera_id").dropna(subset=PAIR_KEY)
+    busy = taken.groupBy(*PAIR_KEY).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")).where("blocks > 1")
+    dealt = s.join(busy, PAIR_KEY, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own = F.pmod(F.xxhash64("camera_id", "photo_timestamp"), F.col("blocks")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    a = _pair_side(dealt, 1, own.alias("block1"), every.alias("block2"))
+    b = _pair_side(dealt, 2, every.alias("block1"), own.alias("block2"))
+    joined = a.join(b, [*PAIR_KEY, "block1", "block2"], "inner").where(F.col("photo_timestamp2") > F.col("photo_timestamp1"))
+    return _with_measures(joined.drop("block1", "block2"))
 
 
 def photo_pairs(photos: DataFrame, cameras: DataFrame) -> DataFrame:
