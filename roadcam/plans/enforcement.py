@@ -18,8 +18,8 @@ from roadcam.operators import owners as O
 from roadcam.operators import pairs as P
 from roadcam.operators import zones as Z
 from roadcam.operators.violation_counts import violations_per_vehicle
-from roadcam.session import configure, scratch_path
-from roadcam.sources.tables import Tables, clean_owners, load_tables, read_version, write_version
+from roadcam.session import configure
+from roadcam.sources.tables import Tables, clean_owners, load_tables, table_home, write_version
 
 DEMO_CAPS = [300, 240, 210, 165]
 
@@ -80,9 +80,8 @@ def owner_fines(spark: SparkSession, data_dir: str) -> DataFrame:
 def owners_after_fines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The assessed owners table, written as a new version of ``owners``."""
     t = _tables(spark, data_dir)
-    base = output_dir or scratch_path(spark, "owners")
-    write_version(owners_after_of(t), base, note="owners after fines")
-    return read_version(spark, base, schemas.OWNERS)
+    path = write_version(owners_after_of(t), output_dir or table_home(spark, data_dir, "owners"), note="owners after fines")
+    return spark.read.schema(schemas.OWNERS).parquet(path)
 
 
 def capped_fine_total(spark: SparkSession, data_dir: str, cap: int | None = 165) -> DataFrame:
@@ -112,10 +111,8 @@ def determine_violations_and_fines(
     t = _tables(spark, data_dir)
     if cap is not None and cap <= 0:
         return FI.capped_total(t.owners.limit(0), cap)
-    base = output_dir or scratch_path(spark, "owners")
-    write_version(owners_after_of(t), base, note=f"fines assessed for cap {cap}")
-    stored = read_version(spark, base, schemas.OWNERS)
-    return FI.capped_total(stored, cap)
+    path = write_version(owners_after_of(t), output_dir or table_home(spark, data_dir, "owners"), note=f"fines assessed for cap {cap}")
+    return FI.capped_total(spark.read.schema(schemas.OWNERS).parquet(path), cap)
 
 
 def fine_totals_by_cap(spark: SparkSession, data_dir: str, caps: list[int | None] | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from roadcam.operators import movements as M
 from roadcam.operators import network as N
 from roadcam.operators import pairs as P
 from roadcam.session import configure, scratch_path
-from roadcam.sources.tables import Tables, load_tables, read_version, write_version, write_versions
+from roadcam.sources.tables import Tables, load_tables, table_home, write_version, write_versions
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -138,9 +138,8 @@ def exits_after_opening(
     """The exits table with requested highways opened, written as a new version."""
     t = _tables(spark, data_dir)
     req = _ids(spark, "highway_num", highway_nums, t.highways)
-    base = output_dir or scratch_path(spark, "exits")
-    write_version(E.exits_after_opening(t.highways, t.exits, req), base, note="exits opened")
-    return read_version(spark, base, schemas.EXITS)
+    path = write_version(E.exits_after_opening(t.highways, t.exits, req), output_dir or table_home(spark, data_dir, "exits"), note="exits opened")
+    return spark.read.schema(schemas.EXITS).parquet(path)
 
 
 def open_all_exits(
@@ -153,8 +152,7 @@ def open_all_exits(
     """
     t = _tables(spark, data_dir)
     req = _ids(spark, "highway_num", highway_nums, t.highways)
-    base = output_dir or scratch_path(spark, "exits")
-    write_version(E.exits_after_opening(t.highways, t.exits, req), base, note="exits opened")
+    write_version(E.exits_after_opening(t.highways, t.exits, req), output_dir or table_home(spark, data_dir, "exits"), note="exits opened")
     return E.exits_opened(t.highways, t.exits, req)
 
 

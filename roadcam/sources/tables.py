@@ -15,14 +15,18 @@ job that dies half way leaves no partial version visible.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject, JVMView
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadcam import schemas
+from roadcam.session import checkpoint_root
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -132,7 +136,7 @@ def _log_path(base: str) -> str:
 def version_log(spark: SparkSession, base: str) -> DataFrame:
     """The committed versions of a versioned table (empty when none)."""
     try:
-        return spark.read.schema(VERSION_LOG_SCHEMA).parquet(_log_path(base))
+        return spark.read.schema(VERSION_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(_log_path(base))
     except Exception as err:  # a table with no committed version has no log yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], VERSION_LOG_SCHEMA)
@@ -148,6 +152,52 @@ def latest_version(spark: SparkSession, base: str) -> dict | None:
     return rows[0].asDict() if rows else None
 
 
+def table_home(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder of all versions that jobs over ``data_dir`` write of a table, below ``spark.checkpoint.dir``."""
+    data_dir = data_dir.rstrip("/")
+    source = f"{data_dir.rsplit('/', 1)[-1]}-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}"
+    return f"{checkpoint_root(spark)}/tables/{source}/{name}"
+
+
+def _take_number(spark: SparkSession, base: str) -> int:
+    """The next free version number, which no other writer can get.
+
+    A number is taken by creating a file of that name, which succeeds for one writer
+    only. The number of a writer that fails before its commit stays unused.
+    """
+    last = latest_version(spark, base)
+    number = 0 if last is None else last["version"] + 1
+    jvm = spark._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/_numbers")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    while not _create(files, jvm, jvm.org.apache.hadoop.fs.Path(folder, str(number))):
+        number += 1
+    return number
+
+
+def _create(files: JavaObject, jvm: JVMView, path: JavaObject) -> bool:
+    """Create an empty file; false if it exists."""
+    if path.toUri().getScheme() in (None, "file") and files.getScheme() == "file":
+        # Hadoop's local file system looks first and creates then; Java does both at once.
+        return jvm.java.io.File(path.toUri().getPath()).createNewFile()
+    try:
+        files.create(path, False).close()
+        return True
+    except Py4JJavaError:
+        if files.exists(path):
+            return False
+        raise
+
+
+def _commit(spark: SparkSession, base: str, path: str, note: str, batches: list[int] | None = None, epoch: int | None = None) -> None:
+    """Make what lies at ``path`` the next version."""
+    number = _take_number(spark, base)
+    row = [(number, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), note, batches, epoch)]
+    # Each row has a folder of its own: writers of one folder would clear each other's unfinished files.
+    spark.createDataFrame(row, VERSION_LOG_SCHEMA).coalesce(1).write.parquet(f"{_log_path(base)}/{number}")
+
+
 def write_version(
     df: DataFrame, base: str, note: str = "", batches: list[int] | None = None, epoch: int | None = None
 ) -> str:
@@ -155,15 +205,11 @@ def write_version(
 
     The data goes to a fresh folder first; the version becomes visible only
     when its row is appended to the log, so readers never see a partial one.
-    Returns the folder of the new version.
+    Writers at the same time get a version each. Returns the folder of the new version.
     """
-    spark = df.sparkSession
-    last = latest_version(spark, base)
-    version = 0 if last is None else last["version"] + 1
-    path = f"{base.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+    path = f"{base.rstrip('/')}/data-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    row = [(version, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), note, batches, epoch)]
-    spark.createDataFrame(row, VERSION_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(base))
+    _commit(df.sparkSession, base, path, note, batches, epoch)
     return path
 
 
@@ -180,7 +226,7 @@ def write_versions(df: DataFrame, base: str, notes: dict[int, str]) -> None:
     df.repartition("version").write.mode("errorifexists").partitionBy("version").parquet(root)
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     rows = [(v, f"{root}/version={v}", now, note, None, None) for v, note in notes.items()]
-    spark.createDataFrame(rows, VERSION_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(base))
+    spark.createDataFrame(rows, VERSION_LOG_SCHEMA).coalesce(1).write.parquet(f"{_log_path(base)}/all")
 
 
 def read_version(spark: SparkSession, base: str, schema: T.StructType, version: int | None = None) -> DataFrame:
@@ -203,13 +249,10 @@ def write_version_parts(
 ) -> str:
     """Write several datasets as one version (e.g. a table and the record of
     the input batches it reflects); all become visible together at commit."""
-    last = latest_version(spark, base)
-    version = 0 if last is None else last["version"] + 1
-    path = f"{base.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+    path = f"{base.rstrip('/')}/data-{uuid.uuid4().hex}"
     for name, df in parts.items():
         df.write.mode("errorifexists").parquet(f"{path}/{name}")
-    row = [(version, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), note, None, epoch)]
-    spark.createDataFrame(row, VERSION_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(base))
+    _commit(spark, base, path, note, epoch=epoch)
     return path
 
 
