@@ -9,6 +9,8 @@ vehicles are handled by the partial (map-side) aggregation of that sum.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,37 +55,38 @@ def violations_per_owner(violations: DataFrame, vehicles: DataFrame, owners: Dat
     return charged_to_owners(violations_per_vehicle(violations), vehicles, owners)
 
 
-def charged_to_owners(per_vehicle: DataFrame, vehicles: DataFrame, owners: DataFrame) -> DataFrame:
-    """The same from each vehicle's number of ``violations``."""
+def charged_to_owners(per_vehicle: DataFrame, vehicles: DataFrame, owners: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The same from each vehicle's number of ``violations``, for each value of the columns ``by``."""
     return (
         per_vehicle.join(vehicle_charges(vehicles, owners), VEHICLE_KEY, "inner")
-        .groupBy(*OWNER_KEY)
+        .groupBy(*OWNER_KEY, *by)
         .agg(F.sum("violations").cast("bigint").alias("speeding_violations"))
     )
 
 
-def owner_fines(per_owner: DataFrame) -> DataFrame:
+def owner_fines(per_owner: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The tiered fine for each charged owner's count."""
     n = F.col("speeding_violations")
-    return per_owner.select(*OWNER_KEY, n, tier_fine(n).cast("bigint").alias("fine"))
+    return per_owner.select(*OWNER_KEY, *by, n, tier_fine(n).cast("bigint").alias("fine"))
 
 
-def owners_after_fines(owners: DataFrame, fines: DataFrame) -> DataFrame:
+def owners_after_fines(owners: DataFrame, fines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The whole owners table with new counts and fines for charged owners.
 
     Everyone else keeps the stored count and fine, stale, null or negative
-    ones included; nobody is reset.
+    ones included; nobody is reset. With columns ``by`` both hold several
+    assessments, told apart by them.
     """
     new = fines.select(
-        *OWNER_KEY,
+        *OWNER_KEY, *by,
         F.col("speeding_violations").alias("_n"),
         F.col("fine").alias("_fine"),
     )
     return (
         clean_owners(owners)
-        .join(new, OWNER_KEY, "left")
+        .join(new, [*OWNER_KEY, *by], "left")
         .select(
-            *OWNER_KEY, "name", "address", "start_date", "expiration_date",
+            *by, *OWNER_KEY, "name", "address", "start_date", "expiration_date",
             F.coalesce(F.col("_n").cast("int"), F.col("speeding_violations")).alias("speeding_violations"),
             F.coalesce(F.col("_fine").cast("int"), F.col("fine")).alias("fine"),
         )

@@ -190,12 +190,12 @@ def _create(files: JavaObject, jvm: JVMView, path: JavaObject) -> bool:
         raise
 
 
-def _commit(spark: SparkSession, base: str, path: str, note: str, batches: list[int] | None = None, epoch: int | None = None) -> None:
-    """Make what lies at ``path`` the next version."""
-    number = _take_number(spark, base)
-    row = [(number, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), note, batches, epoch)]
-    # Each row has a folder of its own: writers of one folder would clear each other's unfinished files.
-    spark.createDataFrame(row, VERSION_LOG_SCHEMA).coalesce(1).write.parquet(f"{_log_path(base)}/{number}")
+def commit_versions(spark: SparkSession, base: str, versions: list[tuple[str, str]], batches: list[int] | None = None, epoch: int | None = None) -> None:
+    """Make what lies at each path the next version, with a note; all become visible together."""
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    rows = [(_take_number(spark, base), path, now, note, batches, epoch) for path, note in versions]
+    # Each commit has a folder of its own: writers of one folder would clear each other's unfinished files.
+    spark.createDataFrame(rows, VERSION_LOG_SCHEMA).coalesce(1).write.parquet(f"{_log_path(base)}/{rows[0][0]}")
 
 
 def write_version(
@@ -209,7 +209,7 @@ def write_version(
     """
     path = f"{base.rstrip('/')}/data-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    _commit(df.sparkSession, base, path, note, batches, epoch)
+    commit_versions(df.sparkSession, base, [(path, note)], batches, epoch)
     return path
 
 
@@ -252,7 +252,7 @@ def write_version_parts(
     path = f"{base.rstrip('/')}/data-{uuid.uuid4().hex}"
     for name, df in parts.items():
         df.write.mode("errorifexists").parquet(f"{path}/{name}")
-    _commit(spark, base, path, note, epoch=epoch)
+    commit_versions(spark, base, [(path, note)], epoch=epoch)
     return path
 
 
