@@ -63,19 +63,19 @@ def check_foreign_keys(tables: Tables) -> DataFrame:
 
 
 def check_column_types(tables: Tables) -> DataFrame:
-    """Stored text values longer than their column's declared width."""
+    """Stored text values longer than their column's declared width; each table is read once."""
     found = []
-    for table, column, limit in schemas.LENGTH_LIMITS:
-        df = getattr(tables, table).select(F.col(column).alias("value"))
-        length = F.char_length(F.rtrim(F.col("value")))
-        over = df.where(F.col("value").isNotNull() & (length > limit))
-        found.append(over.groupBy("value").agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            "value",
-            F.col("n").cast("bigint").alias("n"),
-            F.char_length(F.rtrim(F.col("value"))).cast("int").alias("length"),
-        ))
+    length = F.char_length(F.rtrim("value"))
+    for table in dict.fromkeys(name for name, _, _ in schemas.LENGTH_LIMITS):
+        texts = F.array(*[
+            F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value"), F.lit(limit).alias("limit"))
+            for name, column, limit in schemas.LENGTH_LIMITS if name == table
+        ])
+        too_long = F.filter(texts, lambda t: F.char_length(F.rtrim(t["value"])) > t["limit"])
+        found.append(
+            getattr(tables, table).select(F.explode(too_long).alias("t")).groupBy("t.column_name", "t.value").agg(F.count(F.lit(1)).alias("n"))
+            .select(F.lit(table).alias("table_name"), "column_name", "value", F.col("n").cast("bigint").alias("n"), length.cast("int").alias("length"))
+        )
     return _union(found)
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadcam import schemas
 from roadcam.operators import quality as Q
@@ -56,22 +58,18 @@ def plate_misread_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ loading
 
 
-def split_loadable(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """Trim codes, drop exact repeats, and split rows into (loaded, quarantined).
+def marked_rows(df: DataFrame, name: str) -> DataFrame:
+    """Distinct rows with trimmed codes, and whether each is ``quarantined``.
 
-    A distinct row is loaded when its key has no null part and no other
-    distinct row shares the key; otherwise every row with that key is
-    quarantined.
+    A row is loaded when its key has no null part and no other
+    distinct row shares the key; otherwise every row with that key is quarantined.
     """
     key = schemas.PRIMARY_KEYS[name]
-    distinct = trim_codes(df, schemas.CODE_COLUMNS.get(name, [])).distinct()
-    no_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
-    counts = distinct.where(no_null).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    flagged = distinct.join(counts, key, "left")
-    ok = no_null & (F.col("_n") == 1)
-    loaded = flagged.where(F.coalesce(ok, F.lit(False))).drop("_n")
-    quarantined = flagged.where(~F.coalesce(ok, F.lit(False))).drop("_n")
-    return loaded, quarantined
+    rows = trim_codes(df, schemas.CODE_COLUMNS.get(name, [])).distinct()
+    null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key])
+    # Rows without a key are spread, as they need not meet.
+    same_key = Window.partitionBy(*key, F.when(null, F.xxhash64("*")))
+    return rows.withColumn("quarantined", null | (F.count(F.lit(1)).over(same_key) > 1))
 
 
 def load_registry_tables(
@@ -79,8 +77,9 @@ def load_registry_tables(
 ) -> DataFrame:
     """Load the seven tables into catalog tables of ``database``.
 
-    Every table is read with its declared schema and written with
-    ``saveAsTable`` in overwrite mode, so a rerun replaces, never appends.
+    Every table is read with its declared schema, cleaned and written once, loaded and quarantined rows in
+    folders of their own; its rows are counted on the way. The catalog table is the
+    folder of loaded rows, and a rerun points it to a new one.
     Quarantined rows of all tables go to ``<database>.quarantine`` with their
     table name (each row as JSON, since the tables differ in shape). Returns
     the per-table counts.
@@ -88,41 +87,21 @@ def load_registry_tables(
     t = _tables(spark, data_dir)
     root = location or scratch_path(spark, "warehouse")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
-    stats = []
-    bad = []
+    run = f"{root}/load-{uuid.uuid4().hex}"
+    counts, bad = [], []
     for name in schemas.REGISTRY_TABLES:
-        raw = getattr(t, name)
-        loaded, quarantined = split_loadable(raw, name)
-        loaded.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
-        bad.append(quarantined.select(F.lit(name).alias("table_name"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")))
-        stats.append(
-            raw.agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(name).alias("table_name"), "rows_read")
-        )
-    reduce(lambda a, b: a.unionByName(b), bad).write.mode("overwrite").format("parquet").saveAsTable(
-        f"{database}.quarantine"
-    )
-    read = reduce(lambda a, b: a.unionByName(b), stats)
-    loaded_counts = reduce(
-        lambda a, b: a.unionByName(b),
-        [
-            spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("rows_loaded"))
-            .select(F.lit(name).alias("table_name"), "rows_loaded")
-            for name in schemas.REGISTRY_TABLES
-        ],
-    )
-    quarantined_counts = spark.table(f"{database}.quarantine").groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("rows_quarantined")
-    )
-    return (
-        read.join(loaded_counts, "table_name", "inner")
-        .join(quarantined_counts, "table_name", "left")
-        .select(
-            "table_name",
-            F.col("rows_read").cast("bigint"),
-            F.col("rows_loaded").cast("bigint"),
-            F.coalesce(F.col("rows_quarantined"), F.lit(0)).cast("bigint").alias("rows_quarantined"),
-        )
-    )
+        read, written = Observation(), Observation()
+        raw = getattr(t, name).observe(read, F.count(F.lit(1)).alias("rows"))
+        marked = marked_rows(raw, name).observe(written, F.count_if(~F.col("quarantined")).alias("loaded"), F.count_if("quarantined").alias("quarantined"))
+        marked.write.partitionBy("quarantined").parquet(f"{run}/{name}")
+        counts.append((name, read.get["rows"], written.get["loaded"], written.get["quarantined"]))
+        schema = schemas.SCHEMAS[name]
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        spark.catalog.createTable(f"{database}.{name}", f"{run}/{name}/quarantined=false", "parquet", schema)
+        rows = spark.read.schema(T.StructType([*schema, T.StructField("quarantined", T.BooleanType())])).parquet(f"{run}/{name}")
+        bad.append(rows.where("quarantined").select(F.lit(name).alias("table_name"), F.to_json(F.struct(*schema.names), {"ignoreNullFields": "false"}).alias("row")))
+    reduce(DataFrame.unionByName, bad).write.mode("overwrite").format("parquet").saveAsTable(f"{database}.quarantine")
+    return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint")
 
 
 def load_delimited(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from roadcam.operators import cameras as C
 from roadcam.operators import exits as E
 from roadcam.operators import fines as FI
 from roadcam.plans.enforcement import owners_after_of
-from roadcam.session import configure, scratch_path
+from roadcam.session import checkpoint_root, configure, scratch_path
 from roadcam.sources.tables import load_tables
 
 DEMO_CAMERAS = [951, 960, 856, 904]
@@ -88,9 +88,10 @@ def report_lines(
     return reduce(lambda a, b: a.unionByName(b), [cam_lines, hw_lines, cap_lines])
 
 
-def demo_report_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The demo requests' lines, also written as a text file in request order."""
-    lines = report_lines(spark, data_dir)
+def demo_report_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None, **requests: list) -> DataFrame:
+    """The requests' lines (see `report_lines`), also written as a text file in request order."""
+    checkpoint_root(spark)
+    lines = report_lines(spark, data_dir, **requests).checkpoint()  # written and returned from one assessment
     path = output_dir or scratch_path(spark, "report")
     lines.orderBy("seq").select("line").coalesce(1).write.mode("overwrite").text(path)
     return lines.select(F.col("seq").cast("int"), "line")

@@ -18,31 +18,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadcam import schemas
-from roadcam.sources.delimited import NULL_TEXT
+from roadcam.sources.delimited import NULL_TEXT, typed_field
 
 EXTRACT_TABLES = ["exits", "cameras", "owners"]
 
-INTEGER = r"^[+-]?[0-9]+\z"
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
-DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-
-
 def _fields() -> Column:
     return F.split("line", r"\|", -1)
 
 
 def _value(table: str, field: T.StructField, raw: Column) -> Column:
     """The typed value of a field that is not null; null where it does not fit."""
-    kind = field.dataType
-    if isinstance(kind, T.BooleanType):
-        word = F.lower(raw)
-        return F.when(word.isin("t", "true"), True).when(word.isin("f", "false"), False)
-    if isinstance(kind, T.StringType):
+    if isinstance(field.dataType, T.StringType):
         limits = {column: limit for name, column, limit in schemas.LENGTH_LIMITS if name == table}
         text = F.rtrim(raw) if field.name in schemas.CODE_COLUMNS.get(table, []) else raw
         return F.when(F.length(F.rtrim(raw)) <= limits[field.name], text)
-    form = DECIMAL if isinstance(kind, T.DecimalType) else DATE if isinstance(kind, T.DateType) else INTEGER
-    return F.when(raw.rlike(form), raw.try_cast(kind))
+    return typed_field(raw, field.dataType)
 
 
 def _columns(table: str) -> list[tuple[T.StructField, Column, Column]]:

@@ -3,16 +3,24 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from roadcam.operators.approx import camera_volume_anomalies
 from roadcam.plans import enforcement, streams
 from roadcam.sources import feed
 
 
-def test_streams_read_a_feed_stored_as_a_folder(spark, tmp_path):
+@pytest.mark.parametrize("job", [streams.stream_late_arrivals, streams.stream_photo_ingest])
+def test_streams_read_a_feed_stored_as_a_folder_or_in_subfolders(spark, tmp_path, job):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    spark.read.parquet(f"{source}/photo_feed.parquet").repartition(3).write.parquet(f"{tmp_path}/photo_feed.parquet")
-    one = streams.stream_late_arrivals(spark, source).collect()
-    assert one and sorted(one) == sorted(streams.stream_late_arrivals(spark, str(tmp_path)).collect())
+    rows = spark.read.parquet(f"{source}/photo_feed.parquet")
+    rows.repartition(3).write.parquet(f"{tmp_path}/flat/photo_feed.parquet")
+    rows.withColumn("day", F.to_date("received_at")).write.partitionBy("day").parquet(f"{tmp_path}/deep/photo_feed.parquet")
+    one = sorted(job(spark, source).collect(), key=str)
+    assert one
+    for folder in ("flat", "deep"):
+        assert one == sorted(job(spark, f"{tmp_path}/{folder}").collect(), key=str)
 
 
 def test_field_patterns_reject_trailing_line_ends(spark):
