@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from roadcam.llm.text import cut, documents_of, keyed
+from roadcam.llm.text import documents_of, keyed, stored
 
 MIN_WORDS = 5
 
@@ -49,9 +49,9 @@ def _halves(line: Column, n: Column, min_words: int) -> Column:
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """(place, line) of every line that is not blank; place is (doc_id, row, number of the line from 0)."""
-    lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return lines.where(F.trim("line") != "").select(F.struct("doc_id", "row", "at").alias("place"), "line")
+    """(place, line) of every line that is not blank; place is (row, number of the line from 0)."""
+    lines = docs.select("row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    return lines.where(F.trim("line") != "").select(F.struct("row", "at").alias("place"), "line")
 
 
 def near_repeats(lines: DataFrame) -> DataFrame:
@@ -98,10 +98,10 @@ def _one_edit(a: Column, b: Column, i: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(row, gone): the numbers of the lines that go, for each of docs (row, doc_id, text) that loses any."""
+    """(row, gone): the numbers of the lines that go, for each of docs (row, text) that loses any; rows are numbered in the order that counts."""
     hashed = lines_of(docs).select("place", "line", F.xxhash64("line").alias("id"), F.octet_length("line").alias("size"))
     n = _word_count(F.col("line"))
-    different = cut(
+    different = stored(
         hashed.select("place", "id", "size", _halves(F.col("line"), n, min_words).alias("halves"))
         .groupBy("id", "size").agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves"))
     )
@@ -113,9 +113,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
     wanted = sides.groupBy("first.row").agg(F.collect_list(F.struct("first.at", "front", "back")).alias("wanted"))
     read = F.transform("wanted", lambda w: F.struct(w["at"].alias("at"), F.get("lines", w["at"]).alias("line"), w["front"].alias("front"), w["back"].alias("back")))
-    close = cut(
-        docs.select("doc_id", "row", F.split("text", "\n").alias("lines")).join(wanted, "row")
-        .select("doc_id", "row", F.explode(read).alias("l")).select(F.struct("doc_id", "row", "l.at").alias("place"), "l.line", "l.front", "l.back")
+    close = stored(
+        docs.join(wanted, "row").withColumn("lines", F.split("text", "\n"))
+        .select("row", F.explode(read).alias("l")).select(F.struct("row", "l.at").alias("place"), "l.line", "l.front", "l.back")
     )
     near = near_repeats(close).select(F.col("place").alias("first"), F.lit(True).alias("near"))
     repeated = different.join(near, "first", "left").where("copies > 1 OR near").select("id", "size", F.when(F.col("near").isNull(), F.col("first")).alias("stays"))
@@ -128,15 +128,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc`` (all columns the documents came with), their text without repeated lines, and the lines before and after."""
     rows = keyed(docs)
-    gone = repeated_lines(rows.select("row", "doc.doc_id", "doc.text"), min_words)
-    numbers = F.sequence(F.lit(0), F.size("lines") - 1)
-    stay = F.transform(F.array_except(numbers, "gone"), lambda i: F.get("lines", i))
-    return (
-        rows.select("row", "doc", F.split("doc.text", "\n").alias("lines")).join(gone, "row", "left")
-        .select(
-            "doc", F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(stay, "\n")).alias("text"),
-            F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
-        )
+    gone = repeated_lines(rows.select("row", "doc.text"), min_words)
+    lines = F.split("doc.text", "\n")  # after the join, which then moves each text once
+    stay = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone"), lambda i: F.get(lines, i))
+    return rows.select("row", "doc").join(gone, "row", "left").select(
+        "doc", F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(stay, "\n")).alias("text"),
+        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
     )
 
 

@@ -130,16 +130,25 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The same as `cut` as compressed Parquet, for rows that are many or long."""
+    path = scratch_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """(row, doc): the documents, all their columns in ``doc``, each with a key that no other row has.
 
     The key is the doc_id if every row has one of its own. Otherwise rows are
-    numbered and stored with their numbers in the shared checkpoint folder: made
-    anew by each reader, the numbers could differ.
+    numbered in the order of their doc_id and stored with their numbers in the shared checkpoint folder: made
+    anew by each reader, the numbers could differ. Rows that share an id may fill several tasks.
     """
     doc = F.struct("*").alias("doc")
     if docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 OR doc_id IS NULL").isEmpty():
         return docs.select(F.col("doc_id").alias("row"), doc)
     path = scratch_path(docs.sparkSession, "numbered")
-    docs.select(F.monotonically_increasing_id().alias("row"), doc).write.parquet(path)
+    order = ["doc.doc_id", "nth"]
+    rows = docs.select(F.monotonically_increasing_id().alias("nth"), doc).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows.select(F.monotonically_increasing_id().alias("row"), "doc").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
