@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from roadcam.llm.text import documents_of, keyed, stored
+from roadcam.llm.text import cut, documents_of, keyed, stored
 
 MIN_WORDS = 5
 
@@ -113,7 +113,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
     wanted = sides.groupBy("first.row").agg(F.collect_list(F.struct("first.at", "front", "back")).alias("wanted"))
     read = F.transform("wanted", lambda w: F.struct(w["at"].alias("at"), F.get("lines", w["at"]).alias("line"), w["front"].alias("front"), w["back"].alias("back")))
-    close = stored(
+    close = cut(
         docs.join(wanted, "row").withColumn("lines", F.split("text", "\n"))
         .select("row", F.explode(read).alias("l")).select(F.struct("row", "l.at").alias("place"), "l.line", "l.front", "l.back")
     )
