@@ -129,11 +129,11 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     """``doc`` (all columns the documents came with), their text without repeated lines, and the lines before and after."""
     rows = keyed(docs)
     gone = repeated_lines(rows.select("row", "doc.text"), min_words)
-    lines = F.split("doc.text", "\n")  # after the join, which then moves each text once
-    stay = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone"), lambda i: F.get(lines, i))
-    return rows.select("row", "doc").join(gone, "row", "left").select(
+    stay = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone"), lambda i: F.get("lines", i))
+    # Split after the join, which then moves each text once.
+    return rows.select("row", "doc").join(gone, "row", "left").withColumn("lines", F.split("doc.text", "\n")).select(
         "doc", F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(stay, "\n")).alias("text"),
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
+        F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
     )
 
 
