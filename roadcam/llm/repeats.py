@@ -29,7 +29,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcam.llm.text import cut, documents_of, prefix_hash, small_batches, span_hash, text_pieces
@@ -42,6 +43,17 @@ SHARD = 2000
 PACKED = 7
 
 
+def packed(text: str) -> Column:
+    """A column of texts, each compressed by itself, so that shuffles of whole texts stay small; null is an empty text."""
+
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return pa.array([compress(t.as_buffer() if t.is_valid else b"") for t in texts], pa.binary())
+
+    return pack(text)
+
+
 def contexts(data: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(start, size, anchor hash, hash) of each context of one document, in order."""
     if len(data) < length:
@@ -80,8 +92,7 @@ def repeated_starts(texts: list[bytes], length: int = LENGTH) -> list[np.ndarray
     ranks, spans = [], []
     span = PACKED
     while True:
-        # Stable, so that equal strings stand in the order of their text, as the transform requires.
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         rank = np.empty(n + 1, np.int64)
         rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[0]]) != 0) + 1
         rank[n] = 0
@@ -91,6 +102,8 @@ def repeated_starts(texts: list[bytes], length: int = LENGTH) -> list[np.ndarray
             break
         key = rank[:n] * (n + 1) + rank[np.where(here + span <= last, here + span, n)]
         span *= 2
+    # Equal strings stand in the order of their text, as the transform requires.
+    order = np.argsort(rank[:n] * n + here)
 
     # The transform: the letter before each suffix in order. Runs of one letter keep only their ends.
     # A text begins a run of its own, so that no match is carried over from the text before it.
@@ -142,6 +155,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, shar
                 })
 
     every = texts.mapInArrow(anchors, "text_id long, start int, size int, anchor long, context long")
+    # One copy of each different text; copies of a text are dropped before the shuffle as well as after it.
+    different = texts.select("text_id", packed("text").alias("packed")).groupBy("text_id").agg(F.first("packed").alias("packed"))
     common = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     places = cut(every.join(common, "anchor"))
     some = places.groupBy("anchor", "context", "size").agg(F.count("*").alias("copies"), F.min(F.struct("text_id", "start")).alias("at"))
@@ -151,24 +166,30 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, shar
     wanted = open_.groupBy("text_id").agg(F.collect_list("c").alias("cs"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for b in batches:
-            for text_id, text, found in zip(b["text_id"], b["text"], b["cs"], strict=True):
-                data, rows = text.as_buffer().to_pybytes(), found.values
+            for text_id, text, found in zip(b["text_id"], b["packed"], b["cs"], strict=True):
+                data, rows = unpack(text.as_buffer()), found.values
                 start, size = (np.asarray(rows.field(k)) for k in ("start", "size"))
                 columns = {k: rows.field(k) for k in ("start", "anchor", "copies", "rivals")}
                 yield pa.record_batch({"text_id": pa.array([text_id.as_py()] * len(rows), pa.int64())} | columns | {"bytes": pa.array([data[s : s + z] for s, z in zip(start, size, strict=True)], pa.binary())})
 
-    held = cut(
-        texts.join(wanted, "text_id").mapInArrow(read, "text_id long, start int, anchor long, copies long, rivals long, bytes binary")
-        .dropDuplicates(["text_id", "start"])
-    )
+    held = cut(different.join(wanted, "text_id").mapInArrow(read, "text_id long, start int, anchor long, copies long, rivals long, bytes binary"))
     shards = 1 + held.count() // shard
 
     def index(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         found = repeated_starts(group["bytes"].to_pylist(), length)
-        spans = [(t, s + int(x)) for t, s, c, starts in zip(group["text_id"].to_pylist(), group["start"].to_pylist(), group["copies"].to_pylist(), found, strict=True) if c == 1 for x in starts]
-        return pa.table({"text_id": pa.array([t for t, _ in spans], pa.int64()), "start": pa.array([s for _, s in spans], pa.int32())})
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) * (np.asarray(group["copies"]) == 1)
+        starts = np.concatenate([s[:n] for s, n in zip(found, sizes, strict=True)])
+        row = np.repeat(np.arange(len(found)), sizes)
+        # Neighbouring starts of one context become one span.
+        first = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (np.diff(row, prepend=-1) != 0))
+        last = np.append(first[1:], len(starts))[: len(first)] - 1
+        return pa.table({
+            "text_id": group["text_id"].take(pa.array(row[first])), "start": pa.array(starts[first] + np.asarray(group["start"])[row[first]], pa.int32()),
+            "size": pa.array(starts[last] - starts[first] + length, pa.int32()),
+        })
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -176,11 +197,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, shar
                 prefix, at = prefix_hash(np.frombuffer(data, np.uint8)), np.arange(len(data) - length + 1)
                 yield pa.record_batch({"string": pa.array(span_hash(prefix, at, at + length).view(np.int64)), "text_id": pa.array(np.full(len(at), text_id)), "start": pa.array(at + start, pa.int32()), "copies": pa.array(np.full(len(at), copies))})
 
-    indexed = held.where(F.col("rivals") <= shard).groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInArrow(index, "text_id long, start int")
+    indexed = held.where(F.col("rivals") <= shard).groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInArrow(index, "text_id long, start int, size int")
     single = held.where(F.col("rivals") > shard).mapInArrow(strings, "string long, text_id long, start int, copies long")
-    counted = single.join(single.groupBy("string").agg(F.sum("copies").alias("all")).where("all > 1"), "string").where("copies = 1").select("text_id", "start")
-    strings_found = indexed.union(counted).withColumn("size", F.lit(length))
-    return whole.union(strings_found).groupBy("text_id").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
+    counted = single.join(single.groupBy("string").agg(F.sum("copies").alias("all")).where("all > 1"), "string").where("copies = 1").select("text_id", "start", F.lit(length).alias("size"))
+    return whole.union(indexed).union(counted).groupBy("text_id").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, shard: int = SHARD) -> DataFrame:
@@ -188,9 +208,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, shard: int = SHARD) -
 
     @F.arrow_udf("struct<n_bytes:bigint,removed:array<struct<start:bigint,end:bigint>>,kept:binary>")
     def keep(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = []
+        rows, unpack = [], zstandard.ZstdDecompressor().decompress
         for text, found in zip(texts, spans, strict=True):
-            data = text.as_buffer().to_pybytes() if text.is_valid else b""
+            data = unpack(text.as_buffer())
             if not found.is_valid:
                 rows.append({"n_bytes": len(data), "removed": [], "kept": data})
                 continue
@@ -205,8 +225,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, shard: int = SHARD) -
         return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())]))
 
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
-    rows = docs.select(rest.alias("doc"), "text", F.xxhash64("text").alias("text_id"))
-    return rows.join(repeated_spans(docs, length, shard=shard), "text_id", "left").select("doc", keep("text", "spans").alias("k")).select("doc", "k.*")
+    rows = docs.select(rest.alias("doc"), packed("text").alias("packed"), F.xxhash64("text").alias("text_id"))
+    return rows.join(repeated_spans(docs, length, shard=shard), "text_id", "left").select("doc", keep("packed", "spans").alias("k")).select("doc", "k.*")
 
 
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
