@@ -1,7 +1,7 @@
 """Log-probabilities of texts from a hashed maximum-entropy language model.
 
 The chance of a word is the chance of its class, given the two words before
-it, times the chance of the word within its class. The 32 classes are the end
+it, times the chance of the word within its class. The 64 classes are the end
 of a text, the most frequent words by themselves, and all others by their last
 two bytes. A softmax over the classes adds the weights of three features, each
 hashed to a row of one table: the word before, the word before that (a skip
@@ -31,11 +31,11 @@ from pyspark.sql import functions as F
 
 from roadcam.llm.text import LOWER, cut, documents_of, in_sample, mix, prefix_hash, small_batches, span_hash, text_pieces, words
 
-CLASSES = 32
+CLASSES = 64
 #: Classes of one word: class 0 is the end of a text, the next ones the most frequent words.
-SINGLES = 12
+SINGLES = 24
 ROWS = 1 << 14
-#: Words whose counts go to every task.
+#: Words whose counts go to every task; the end of a text is always one of them.
 FREQUENT = 1 << 17
 ROUNDS = 2
 STEP_TOKENS = 8192
@@ -129,7 +129,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).toArrow()
+    top = counts.orderBy(F.col("word") != 0, F.desc("count"), "word").limit(FREQUENT).toArrow()
     word, count = np.asarray(top["word"]).view(np.uint64), np.asarray(top["count"])
     single = np.zeros(len(word), np.int64)
     own = np.flatnonzero(word != END)[: SINGLES - 1]

@@ -28,11 +28,14 @@ from pyspark.sql import functions as F
 from roadcam.llm.text import cut
 
 SIGNS = r"[A-Za-z0-9+/=_\-]"
-#: The empty place before each long run; runs of signs alone, such as ruled lines, are none.
-BEFORE_RUN = rf"(?<!{SIGNS})(?={SIGNS}{{16}})(?={SIGNS}*[A-Za-z0-9])"
+#: The same without =, which may only fill up the end of a run.
+BODY = r"[A-Za-z0-9+/_\-]"
+LONG = rf"(?:{BODY}{{16}}|{BODY}{{15}}=|{BODY}{{14}}==)"
+#: The empty place before each long run; runs of signs alone, such as ruled lines, are none, nor is the name in name=value.
+BEFORE_RUN = rf"(?<!{BODY})(?={LONG})(?={BODY}*[A-Za-z0-9])(?:(?<==)|(?!{BODY}++=+[\"']?{BODY}))"
 #: The empty place before each value with a name that is not a long run by itself.
 BEFORE_VALUE = (
-    rf"(?=[A-Za-z0-9+/_\-])(?<=[=:][\"'\s]{{0,3}})(?:(?<={SIGNS})|(?!{SIGNS}{{16}}))"
+    rf"(?=[A-Za-z0-9+/_\-])(?<=[=:][\"'\s]{{0,3}})(?!{LONG})"
     rf"(?<=(?<!{SIGNS})[A-Za-z][A-Za-z0-9_\-]{{0,40}}[\"']?\s{{0,2}}[=:][\"'\s]{{0,3}})"
 )
 #: Characters before and after a candidate in which its neighbouring words are looked for.
