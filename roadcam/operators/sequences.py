@@ -97,6 +97,20 @@ def earlier_counts(rows: DataFrame, key: list[str], ts: str, name: str = "earlie
     )
 
 
+def earlier_maximum(rows: DataFrame, key: list[str], ts: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` of all rows of the same key with a smaller ``ts``, or null.
+
+    ``rows`` must hold distinct (key, ts) rows.
+    """
+    sliced = rows.withColumn(SLICE, _slice(ts))
+    before = Window.unboundedPreceding, -1
+    inside = sliced.withColumn("_in", F.max(value).over(Window.partitionBy(*key, SLICE).orderBy(ts).rowsBetween(*before)))
+    carried = sliced.groupBy(*key, SLICE).agg(F.max(value).alias("_m")).select(
+        *key, SLICE, F.max("_m").over(Window.partitionBy(*key).orderBy(SLICE).rowsBetween(*before)).alias("_carry")
+    )
+    return inside.join(carried, [*key, SLICE], "inner").withColumn(out, F.greatest("_in", "_carry")).drop("_in", "_carry", SLICE)
+
+
 def last_flagged_times(times: DataFrame, key: list[str], ts: str, flag: str, out: str) -> DataFrame:
     """Add ``out``: the latest ``ts`` at or before each row whose ``flag`` is true."""
     sliced = times.withColumn(SLICE, _slice(ts))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadcam import schemas
 from roadcam.operators import analytics as A
+from roadcam.operators import episodes as EP
 from roadcam.operators import fines as FI
 from roadcam.operators import owners as O
 from roadcam.operators import pairs as P
@@ -218,6 +219,17 @@ def repeat_offender_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.weekly_violations(violations_of(t), t.vehicles, t.owners)
 
 
+def speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping violations merged, to tell one fast drive past many cameras from repeated speeding."""
+    return EP.speeding_episodes(violations_of(_tables(spark, data_dir)))
+
+
+def fine_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each owner gets back for violations that rest on photos of cameras broken or planned to be off."""
+    t = _tables(spark, data_dir)
+    return EP.fine_refunds(t.photos, t.cameras, t.highways, t.vehicles, t.owners, t.camera_downtime)
+
+
 def fines_within_cap(spark: SparkSession, data_dir: str, cap: int | None = 100_000) -> DataFrame:
     """The owners to bill so that their fines add up to the capped total."""
     return FI.fines_within_cap(owners_after_fines(spark, data_dir), cap)

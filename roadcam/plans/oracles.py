@@ -436,7 +436,58 @@ EXIT_CHANGE_HISTORY_SQL = """SELECT CAST(row_number() OVER (ORDER BY h.highway_n
   coalesce((SELECT list(DISTINCT exit_num ORDER BY exit_num) FROM exits e WHERE e.highway_num = h.highway_num AND NOT is_exit_open), []) AS changed_exits
 FROM highways h"""
 
+TRAFFIC_SLOWDOWNS_SQL = f"""WITH {PAIRS_CTE},
+st AS (SELECT highway_num, camera_id1, camera_id2, date_trunc('hour', photo_timestamp1) AS h, us FROM pr
+       WHERE camera_id1 <> camera_id2 AND us <= 7200000000
+       AND NOT EXISTS (SELECT 1 FROM ps z WHERE z.highway_num = pr.highway_num AND z.vehicle_state = pr.vehicle_state
+              AND z.vehicle_license_plate = pr.vehicle_license_plate
+              AND z.photo_timestamp > pr.photo_timestamp1 AND z.photo_timestamp < pr.photo_timestamp2)),
+us AS (SELECT highway_num, camera_id1, camera_id2, hour(h) AS d, quantile_disc(us, 0.5) AS usual FROM st GROUP BY ALL),
+ho AS (SELECT highway_num, camera_id1, camera_id2, h, hour(h) AS d, count(*) AS n, quantile_disc(us, 0.5) AS med FROM st GROUP BY ALL),
+sl AS (SELECT ho.*, med / usual AS f FROM ho JOIN us USING (highway_num, camera_id1, camera_id2, d) WHERE n >= 3 AND med >= 1.5 * usual),
+be AS (SELECT *, CASE WHEN lag(h) OVER w = h - INTERVAL 1 HOUR THEN 0 ELSE 1 END AS b FROM sl WINDOW w AS (PARTITION BY highway_num, camera_id1, camera_id2 ORDER BY h)),
+gr AS (SELECT *, sum(b) OVER (PARTITION BY highway_num, camera_id1, camera_id2 ORDER BY h) AS g FROM be)
+SELECT highway_num, camera_id1, camera_id2, CAST(min(h) AS TIMESTAMP) AS slow_from, CAST(max(h) + INTERVAL 1 HOUR AS TIMESTAMP) AS slow_to,
+       CAST(sum(n) AS BIGINT) AS steps, max(f) AS worst_factor FROM gr GROUP BY highway_num, camera_id1, camera_id2, g"""
+
+CLOSED_EXIT_TRAFFIC_SQL = f"""WITH {PHOTOS_CTE},
+k AS (SELECT highway_num AS hw, vehicle_state || '|' || vehicle_license_plate AS v, photo_timestamp AS t, mile_marker AS m
+      FROM sg WHERE highway_num IS NOT NULL AND mile_marker IS NOT NULL),
+n AS (SELECT hw, v, t, lag(t) OVER (PARTITION BY hw, v ORDER BY t) AS p FROM (SELECT DISTINCT hw, v, t FROM k WHERE v IS NOT NULL)),
+ru AS (SELECT n.hw, n.v, least(a.m, b.m) AS lo, greatest(a.m, b.m) AS hi FROM n JOIN k a ON a.hw = n.hw AND a.v = n.v AND a.t = n.p
+       JOIN k b ON b.hw = n.hw AND b.v = n.v AND b.t = n.t WHERE epoch_us(n.t) - epoch_us(n.p) <= 7200000000)
+SELECT highway_num, exit_num,
+       CASE WHEN mile_marker IS NOT NULL THEN (SELECT count(*) FROM ru WHERE hw = e.highway_num AND lo <= e.mile_marker AND hi > e.mile_marker) END AS passages,
+       CASE WHEN mile_marker IS NOT NULL THEN (SELECT count(DISTINCT v) FROM ru WHERE hw = e.highway_num AND lo <= e.mile_marker AND hi > e.mile_marker) END AS vehicles,
+       (SELECT CAST(min(abs(o.mile_marker - e.mile_marker)) AS DECIMAL(5,1)) FROM exits o WHERE o.highway_num = e.highway_num AND o.is_exit_open) AS miles_to_open
+FROM exits e WHERE NOT is_exit_open"""
+
+# An episode starts where no other violation that began earlier is still running, and ends before the next start.
+SPEEDING_EPISODES_SQL = f"""WITH {VIOLATIONS_CTE},
+x AS (SELECT highway_num AS hw, vehicle_state AS s, vehicle_license_plate AS l, photo_timestamp1 AS a, photo_timestamp2 AS b, camera_id1, camera_id2, mph FROM vi),
+be AS (SELECT DISTINCT hw, s, l, a FROM x WHERE NOT EXISTS
+       (SELECT 1 FROM x y WHERE y.hw = x.hw AND y.s = x.s AND y.l = x.l AND y.a < x.a AND y.b >= x.a)),
+ep AS (SELECT x.*, be.a AS e FROM x ASOF JOIN be ON x.hw = be.hw AND x.s = be.s AND x.l = be.l AND x.a >= be.a),
+ca AS (SELECT hw, s, l, e, count(DISTINCT c) AS cameras FROM (SELECT hw, s, l, e, unnest([camera_id1, camera_id2]) AS c FROM ep) GROUP BY ALL)
+SELECT hw AS highway_num, s AS vehicle_state, l AS vehicle_license_plate, e AS episode_start, max(b) AS episode_end,
+       count(*) AS violations, any_value(cameras) AS cameras, max(mph) AS max_mph FROM ep JOIN ca USING (hw, s, l, e) GROUP BY hw, s, l, e"""
+
+FINE_REFUNDS_SQL = f"""WITH {VIOLATIONS_CTE},
+bad AS (SELECT DISTINCT p.camera_id, p.photo_timestamp FROM p JOIN cameras c USING (camera_id)
+        LEFT JOIN camera_downtime d ON d.camera_id = p.camera_id AND (starts_at IS NULL OR ends_at IS NULL OR ends_at > starts_at)
+             AND (starts_at IS NULL OR p.photo_timestamp >= starts_at) AND (ends_at IS NULL OR p.photo_timestamp < ends_at)
+        WHERE is_camera_working = false OR d.camera_id IS NOT NULL),
+co AS (SELECT owner_state, owner_license_id, count(*) AS n, count(*) FILTER (WHERE (camera_id1, photo_timestamp1) NOT IN (SELECT (camera_id, photo_timestamp) FROM bad)
+              AND (camera_id2, photo_timestamp2) NOT IN (SELECT (camera_id, photo_timestamp) FROM bad)) AS u
+       FROM vi JOIN ch USING (vehicle_state, vehicle_license_plate) GROUP BY ALL),
+fi AS (SELECT owner_state, owner_license_id, n AS violations, u AS upheld_violations, {TIER} AS fine, {TIER.replace("n >", "u >").replace("n =", "u =").replace("* n", "* u")} AS upheld_fine FROM co)
+SELECT *, fine - upheld_fine AS refund FROM fi WHERE upheld_violations < violations"""
+
 ORACLES: dict[str, str] = {
+    "traffic_slowdowns": TRAFFIC_SLOWDOWNS_SQL,
+    "closed_exit_traffic": CLOSED_EXIT_TRAFFIC_SQL,
+    "speeding_episodes": SPEEDING_EPISODES_SQL,
+    "fine_refunds": FINE_REFUNDS_SQL,
     "repeat_offender_trend": REPEAT_OFFENDER_TREND_SQL,
     "zone_fines": ZONE_FINES_SQL,
     "unplanned_camera_outages": UNPLANNED_CAMERA_OUTAGES_SQL,

@@ -17,6 +17,7 @@ from roadcam.operators import exits as E
 from roadcam.operators import movements as M
 from roadcam.operators import network as N
 from roadcam.operators import pairs as P
+from roadcam.operators import traffic as TR
 from roadcam.session import configure, scratch_path
 from roadcam.sources.tables import Tables, load_tables, table_home, write_version, write_versions
 
@@ -118,6 +119,18 @@ def highway_transfers(spark: SparkSession, data_dir: str, max_hours: float = 2)
     return M.highway_transfers(t.photos, t.cameras, t.interchanges, max_hours)
 
 
+def traffic_slowdowns(spark: SparkSession, data_dir: str, min_steps: int = 3, factor: float = 1.5) -> DataFrame:
+    """When and where traffic was unusually slow for the hour of day."""
+    t = _tables(spark, data_dir)
+    return TR.traffic_slowdowns(t.photos, t.cameras, min_steps, factor)
+
+
+def closed_exit_traffic(spark: SparkSession, data_dir: str, max_hours: float = 2) -> DataFrame:
+    """Traffic past each closed exit, to decide which exits to open first."""
+    t = _tables(spark, data_dir)
+    return TR.closed_exit_traffic(t.photos, t.cameras, t.exits, max_hours)
+
+
 # ------------------------------------------------------------------- exits
 
 
