@@ -37,6 +37,7 @@ def zone_violations(p, c, h):
 
 JOBS = {
     "camera_clock_skew": lambda p, c, h: movements.camera_clock_skew(p, c),
+    "speeding_episodes": episodes_of,
     "speeding_pairs": pairs.speeding_pairs,
 }
 
@@ -48,7 +49,7 @@ def test_busy_vehicles_get_the_same_rows(spark, tables, name, monkeypatch):
     assert usual and usual == sorted(map(str, JOBS[name](*tables).collect()))
 
 
-@pytest.mark.parametrize("name", ["speeding_pairs"])
+@pytest.mark.parametrize("name", ["speeding_pairs", "speeding_episodes"])
 def test_photos_are_shuffled_once(tables, name):
     plan = JOBS[name](*tables)._jdf.queryExecution().executedPlan().toString()
     assert sum("Exchange hashpartitioning" in line and "vehicle_license_plate" in line for line in plan.splitlines()) == 1
