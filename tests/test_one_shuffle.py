@@ -38,6 +38,7 @@ def zone_violations(p, c, h):
 JOBS = {
     "camera_clock_skew": lambda p, c, h: movements.camera_clock_skew(p, c),
     "speeding_episodes": episodes_of,
+    "speed_band_distribution": analytics.speed_band_distribution,
     "speeding_pairs": pairs.speeding_pairs,
 }
 
@@ -53,3 +54,9 @@ def test_busy_vehicles_get_the_same_rows(spark, tables, name, monkeypatch):
 def test_photos_are_shuffled_once(tables, name):
     plan = JOBS[name](*tables)._jdf.queryExecution().executedPlan().toString()
     assert sum("Exchange hashpartitioning" in line and "vehicle_license_plate" in line for line in plan.splitlines()) == 1
+
+
+def test_a_speed_beyond_whole_numbers_has_a_band(spark, tables):
+    photos = spark.createDataFrame([(1, "CA", "A", START), (7, "CA", "A", START + dt.timedelta(microseconds=1))], schemas.PHOTOS)
+    bands = analytics.speed_band_distribution(photos, *tables[1:]).collect()
+    assert [(r.highway_num, r.band_low, r.pairs) for r in bands] == [(6, 2_147_483_640, 1)]
