@@ -39,6 +39,7 @@ JOBS = {
     "camera_clock_skew": lambda p, c, h: movements.camera_clock_skew(p, c),
     "speeding_episodes": episodes_of,
     "speed_band_distribution": analytics.speed_band_distribution,
+    "traffic_slowdowns": lambda p, c, h: traffic.traffic_slowdowns(p, c, min_steps=1, factor=1.0),
     "speeding_pairs": pairs.speeding_pairs,
 }
 
