@@ -41,6 +41,7 @@ JOBS = {
     "speed_band_distribution": analytics.speed_band_distribution,
     "traffic_slowdowns": lambda p, c, h: traffic.traffic_slowdowns(p, c, min_steps=1, factor=1.0),
     "zone_violations": zone_violations,
+    "fastest_pairs_per_highway": lambda p, c, h: analytics.fastest_pairs_per_highway(p, c, 5),
     "speeding_pairs": pairs.speeding_pairs,
 }
 
