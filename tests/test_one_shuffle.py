@@ -42,6 +42,7 @@ JOBS = {
     "traffic_slowdowns": lambda p, c, h: traffic.traffic_slowdowns(p, c, min_steps=1, factor=1.0),
     "zone_violations": zone_violations,
     "fastest_pairs_per_highway": lambda p, c, h: analytics.fastest_pairs_per_highway(p, c, 5),
+    "vehicle_trips": lambda p, c, h: analytics.vehicle_trips(p, c),
     "speeding_pairs": pairs.speeding_pairs,
 }
 
@@ -53,7 +54,7 @@ def test_busy_vehicles_get_the_same_rows(spark, tables, name, monkeypatch):
     assert usual and usual == sorted(map(str, JOBS[name](*tables).collect()))
 
 
-@pytest.mark.parametrize("name", ["speeding_pairs", "zone_violations", "speeding_episodes"])
+@pytest.mark.parametrize("name", ["speeding_pairs", "vehicle_trips", "zone_violations", "speeding_episodes"])
 def test_photos_are_shuffled_once(tables, name):
     plan = JOBS[name](*tables)._jdf.queryExecution().executedPlan().toString()
     assert sum("Exchange hashpartitioning" in line and "vehicle_license_plate" in line for line in plan.splitlines()) == 1
