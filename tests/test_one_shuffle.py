@@ -44,6 +44,7 @@ JOBS = {
     "fastest_pairs_per_highway": lambda p, c, h: analytics.fastest_pairs_per_highway(p, c, 5),
     "vehicle_trips": lambda p, c, h: analytics.vehicle_trips(p, c),
     "violations_by_hour": lambda p, c, h: analytics.violations_by_hour(p, c, pairs.speeding_pairs(p, c, h)),
+    "highway_violation_summary": lambda p, c, h: analytics.highway_violation_summary(p, c, h, pairs.speeding_pairs(p, c, h)),
     "speeding_pairs": pairs.speeding_pairs,
 }
 
