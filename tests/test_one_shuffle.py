@@ -46,6 +46,7 @@ JOBS = {
     "violations_by_hour": lambda p, c, h: analytics.violations_by_hour(p, c, pairs.speeding_pairs(p, c, h)),
     "highway_violation_summary": lambda p, c, h: analytics.highway_violation_summary(p, c, h, pairs.speeding_pairs(p, c, h)),
     "segment_travel_times": lambda p, c, h: analytics.segment_travel_times(p, c),
+    "segment_speed_model": approx.segment_speed_model,
     "speeding_pairs": pairs.speeding_pairs,
 }
 
