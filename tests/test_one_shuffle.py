@@ -47,6 +47,7 @@ JOBS = {
     "highway_violation_summary": lambda p, c, h: analytics.highway_violation_summary(p, c, h, pairs.speeding_pairs(p, c, h)),
     "segment_travel_times": lambda p, c, h: analytics.segment_travel_times(p, c),
     "segment_speed_model": approx.segment_speed_model,
+    "highway_transfers": transfers,
     "speeding_pairs": pairs.speeding_pairs,
 }
 
