@@ -31,6 +31,11 @@ def transfers(p, c, h):
     return movements.highway_transfers(p, c, p.sparkSession.createDataFrame([], schemas.SCHEMAS["interchanges"]))
 
 
+def closed_exits(p, c, h):
+    exits = p.sparkSession.createDataFrame([(5, 1, 8.0, False), (5, 2, 20.0, True)], "highway_num long, exit_num long, mile_marker double, is_exit_open boolean")
+    return traffic.closed_exit_traffic(p, c, exits.withColumn("mile_marker", F.col("mile_marker").cast("decimal(4,1)")))
+
+
 def zone_violations(p, c, h):
     return zones.zone_violations(p, c, h, p.sparkSession.createDataFrame([], schemas.SCHEMAS["speed_zones"]))
 
@@ -48,6 +53,7 @@ JOBS = {
     "segment_travel_times": lambda p, c, h: analytics.segment_travel_times(p, c),
     "segment_speed_model": approx.segment_speed_model,
     "highway_transfers": transfers,
+    "closed_exit_traffic": closed_exits,
     "speeding_pairs": pairs.speeding_pairs,
 }
 
