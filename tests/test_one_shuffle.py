@@ -75,3 +75,13 @@ def test_a_speed_beyond_whole_numbers_has_a_band(spark, tables):
     photos = spark.createDataFrame([(1, "CA", "A", START), (7, "CA", "A", START + dt.timedelta(microseconds=1))], schemas.PHOTOS)
     bands = analytics.speed_band_distribution(photos, *tables[1:]).collect()
     assert [(r.highway_num, r.band_low, r.pairs) for r in bands] == [(6, 2_147_483_640, 1)]
+
+
+def test_listing_all_pairs_moves_each_sighting_once(spark, tables):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = pairs.photo_pairs(*tables[:2])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    # One shuffle counts the sightings per vehicle and highway, the other moves them.
+    assert sum("Exchange hashpartitioning" in line and "Reused" not in line for line in plan.splitlines()) == 2
