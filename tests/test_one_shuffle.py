@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadcam import schemas
-from roadcam.operators import analytics, approx, episodes, movements, pairs, sequences, traffic, zones
+from roadcam.operators import analytics, approx, episodes, fine_updates, movements, pairs, sequences, traffic, violation_counts, zones
 
 START = dt.datetime(2026, 3, 2, 8)
 
@@ -40,6 +40,19 @@ def zone_violations(p, c, h):
     return zones.zone_violations(p, c, h, p.sparkSession.createDataFrame([], schemas.SCHEMAS["speed_zones"]))
 
 
+def counts_after_sets(p, c, h):
+    """Vehicles whose counts change, when some instants get other plates and one does so twice."""
+    moved = p.where("camera_id < 3").select("camera_id", "photo_timestamp").distinct()
+    rows = moved.select("*", F.lit("CA").alias("vehicle_state"), F.lit("P1").alias("vehicle_license_plate"), F.col("photo_timestamp").alias("received_at"), F.lit(1).cast("long").alias("batch_id"), F.col("camera_id").alias("line_no"))
+    later = rows.where("camera_id = 2").withColumns({"vehicle_license_plate": F.lit("P2"), "batch_id": F.lit(2).cast("long")})
+    sets = rows.withColumn("set", F.lit(0)).union(later.withColumn("set", F.lit(2)))
+    periods = fine_updates.winner_periods(rows.limit(0), sets, 3)
+    counts = fine_updates.counts_after_sets(p, periods, c, h, 3)
+    before = violation_counts.violations_per_vehicle(p, c, h).withColumn("set", F.lit(-1))
+    changes = before.unionByName(counts).withColumn("earlier", F.expr("coalesce(lag(violations) OVER (PARTITION BY vehicle_license_plate ORDER BY set), 0)"))
+    return changes.where("violations != earlier AND set >= 0")
+
+
 JOBS = {
     "camera_clock_skew": lambda p, c, h: movements.camera_clock_skew(p, c),
     "speeding_episodes": episodes_of,
@@ -55,6 +68,8 @@ JOBS = {
     "highway_transfers": transfers,
     "closed_exit_traffic": closed_exits,
     "speeding_pairs": pairs.speeding_pairs,
+    "violations_per_vehicle": violation_counts.violations_per_vehicle,
+    "counts_after_sets": counts_after_sets,
 }
 
 
@@ -85,3 +100,12 @@ def test_listing_all_pairs_moves_each_sighting_once(spark, tables):
         spark.conf.unset("spark.sql.adaptive.enabled")
     # One shuffle counts the sightings per vehicle and highway, the other moves them.
     assert sum("Exchange hashpartitioning" in line and "Reused" not in line for line in plan.splitlines()) == 2
+
+
+@pytest.mark.parametrize("name", ["violations_per_vehicle", "counts_after_sets"])
+def test_usual_vehicles_are_counted_without_storing_rows(tables, name, monkeypatch):
+    def stored(*_):
+        raise AssertionError("rows were stored on the way")
+
+    monkeypatch.setattr(type(tables[0]), "checkpoint", stored)
+    assert JOBS[name](*tables).collect()
