@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadcam import schemas
-from roadcam.operators import analytics, approx, episodes, fine_updates, movements, pairs, sequences, traffic, violation_counts, zones
+from roadcam.operators import analytics, approx, episodes, fine_updates, movements, owners, pairs, sequences, traffic, violation_counts, zones
 
 START = dt.datetime(2026, 3, 2, 8)
 
@@ -92,6 +92,28 @@ def test_a_speed_beyond_whole_numbers_has_a_band(spark, tables):
     assert [(r.highway_num, r.band_low, r.pairs) for r in bands] == [(6, 2_147_483_640, 1)]
 
 
+@pytest.fixture
+def shuffles(spark):
+    """Counts the shuffles by key of a plan without broadcasts, as for tables too large for them."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_owners_are_moved_once_for_all_assessments(spark, shuffles):
+    rows = [("CA", "1", "One", None, None, None, 7, 70), ("CA", "2", "Two", None, None, None, None, -5)]
+    stored = spark.createDataFrame([*rows, rows[0]], schemas.OWNERS)
+    fines = spark.createDataFrame([("CA", "1", 1, 2, 40), ("CA", "2", 0, 1, 10)], "owner_state string, owner_license_id string, set int, speeding_violations long, fine long")
+    after = owners.owners_after_fines(stored, fines, 2)
+    assert shuffles(after) == 2  # the owners and the fines
+    found = after.select("set", "owner_license_id", "speeding_violations", "fine").collect()
+    assert sorted(map(tuple, found), key=lambda r: r[:2]) == [(0, "1", 7, 70), (0, "2", 1, 10), (1, "1", 2, 40), (1, "2", None, -5)]
+
+
 def test_listing_all_pairs_moves_each_sighting_once(spark, tables):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
