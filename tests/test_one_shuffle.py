@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadcam import schemas
-from roadcam.operators import analytics, approx, episodes, fine_updates, movements, owners, pairs, sequences, traffic, violation_counts, zones
+from roadcam.operators import analytics, approx, episodes, fine_updates, merge, movements, owners, pairs, sequences, traffic, violation_counts, zones
 
 START = dt.datetime(2026, 3, 2, 8)
 
@@ -104,6 +104,11 @@ def shuffles(spark):
         spark.conf.set(k, v)
 
 
+def test_merging_a_feed_moves_stored_photos_once(spark, tables, shuffles):
+    winners = spark.createDataFrame([(1, "CA", "P1", START)], schemas.PHOTOS)
+    assert shuffles(merge.apply_winners(tables[0], winners)) == 2  # the photos, and the instants of the winners
+
+
 def test_owners_are_moved_once_for_all_assessments(spark, shuffles):
     rows = [("CA", "1", "One", None, None, None, 7, 70), ("CA", "2", "Two", None, None, None, None, -5)]
     stored = spark.createDataFrame([*rows, rows[0]], schemas.OWNERS)
