@@ -99,7 +99,7 @@ def shuffles(spark):
     before = {k: spark.conf.get(k) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
-    yield lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    yield lambda df, first="": df._jdf.queryExecution().executedPlan().toString().count(f"Exchange hashpartitioning({first}")
     for k, v in before.items():
         spark.conf.set(k, v)
 
@@ -109,6 +109,13 @@ def test_merging_a_feed_moves_stored_photos_once(spark, tables, shuffles):
     assert shuffles(merge.apply_winners(tables[0], winners)) == 2  # the photos, and the instants of the winners
 
 
+def test_fine_updates_look_up_stored_photos_once(spark, tables, shuffles):
+    names = "camera_id long, photo_timestamp timestamp_ntz, vehicle_state string, vehicle_license_plate string, since int, until int, earlier struct<vehicle_state: string, vehicle_license_plate: string>"
+    periods = spark.createDataFrame([(1, START, "CA", "P1", 0, 2, None)], names)
+    counts = fine_updates.counts_after_sets(tables[0], periods, *tables[1:], 2)
+    assert shuffles(counts, "camera_id") == 2  # the photos and the replaced instants
+
+
 def test_owners_are_moved_once_for_all_assessments(spark, shuffles):
     rows = [("CA", "1", "One", None, None, None, 7, 70), ("CA", "2", "Two", None, None, None, None, -5)]
     stored = spark.createDataFrame([*rows, rows[0]], schemas.OWNERS)
